@@ -35,16 +35,33 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, partitions: list
     return writer.start(path)
 
 
+def cluster_by_folder(df: DataFrame, partitions: list[str], files_per_folder: Optional[int],
+                      salt_from: str) -> DataFrame:
+    """Send each partition folder's rows of a micro-batch to ``files_per_folder`` tasks.
+
+    Without it every task writes a file into every folder it has rows for
+    (tasks x folders small files).  The salt, a hash of ``salt_from`` modulo
+    ``files_per_folder``, keeps a busy folder spread over that many writers.
+    None leaves the rows where they are.
+    """
+    if not files_per_folder:
+        return df
+    salt = F.pmod(F.xxhash64(F.col(salt_from)), F.lit(files_per_folder))
+    return df.repartition(*[F.col(c) for c in partitions], salt)
+
+
 def write_raw(raw_rows: DataFrame, path: str, checkpoint: str, trigger: Optional[dict] = None,
-              query_name: Optional[str] = None) -> StreamingQuery:
+              query_name: Optional[str] = None, files_per_folder: Optional[int] = None) -> StreamingQuery:
     """Append raw-zone rows as JSON lines partitioned by ingestion year, month, day, hour."""
-    return _start(raw_rows, "json", path, checkpoint, RAW_PARTITIONS, trigger, query_name)
+    rows = cluster_by_folder(raw_rows, RAW_PARTITIONS, files_per_folder, "raw_json")
+    return _start(rows, "json", path, checkpoint, RAW_PARTITIONS, trigger, query_name)
 
 
 def write_curated(curated_rows: DataFrame, path: str, checkpoint: str, trigger: Optional[dict] = None,
-                  query_name: Optional[str] = None) -> StreamingQuery:
+                  query_name: Optional[str] = None, files_per_folder: Optional[int] = None) -> StreamingQuery:
     """Append curated rows as Snappy Parquet partitioned by sensor_type, year, month, day."""
-    return _start(curated_rows, "parquet", path, checkpoint, CURATED_PARTITIONS, trigger, query_name,
+    rows = cluster_by_folder(curated_rows, CURATED_PARTITIONS, files_per_folder, "event_time")
+    return _start(rows, "parquet", path, checkpoint, CURATED_PARTITIONS, trigger, query_name,
                   compression="snappy")
 
 
