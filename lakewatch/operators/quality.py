@@ -105,3 +105,17 @@ def reject_reason_counts(marked: DataFrame) -> DataFrame:
     return (marked.filter(F.col("reason").isNotNull())
             .groupBy(F.to_date("kafka_ts").alias("ingest_date"), "reason")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def source_activity(curated: DataFrame) -> DataFrame:
+    """Per sending site (NULL is its own group): readings, sensor kinds, anomaly rate, first and last event.
+
+    Shows hot and silent sites; one partial + final aggregate, so a site
+    holding a large share of the rows is combined next to the scan.
+    """
+    return (curated.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_distinct("sensor_type").alias("sensor_kinds"),
+                 (F.count_if(F.col("is_anomaly")) / F.count(F.lit(1)) * 100).alias("anomaly_rate_pct"),
+                 F.min("event_time").alias("first_event_time"),
+                 F.max("event_time").alias("last_event_time")))

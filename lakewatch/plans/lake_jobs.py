@@ -192,3 +192,8 @@ def reflag_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     zone = tables.copy_curated_zone(spark, tables_dir, new_run_dir(spark, "reflag_curated") + "/curated")
     maintenance.reflag_zone(spark, zone, rules)
     return maintenance.ruled(read_curated(spark, zone), rules).select(*CURATED_COLUMNS)
+
+
+def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending site: readings, sensor kinds, anomaly rate and the span of its event times."""
+    return quality.source_activity(tables.lake(spark, tables_dir))
