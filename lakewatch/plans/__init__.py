@@ -1,6 +1,6 @@
 """End-to-end jobs: each takes a session and a tables folder and returns a DataFrame.
 
-``reference_sql(name)`` gives the DuckDB SQL that states what a job returns,
+``expected_sql(name)`` gives the DuckDB SQL that states what a job returns,
 where one exists; the tests compare jobs with it.
 """
 
@@ -9,11 +9,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB SQL for job ``name`` (the file ``<name>.sql`` beside the jobs)."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that have expected SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
