@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm import toxicity
+from lakewatch.llm import line_dedup, mixing, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", (id_fold(F.col("doc_id"), 4) == 2).alias("held_out"),
                          toxicity.toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.REJECT_FROM).cast("int"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its lines, how many an earlier document already holds, and a digest of the text that stays."""
+    marked = line_dedup.mark_repeated_lines(table(spark, tables_dir, "documents"))
+    return marked.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many of its words the mix of weighted sources takes, repeats counted."""
+    sizes = mixing.document_sizes(table(spark, tables_dir, "documents"))
+    plan = mixing.mixing_plan(sizes)
+    return (sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * mixing.copies(F.col("doc_id"))).alias("taken")))
