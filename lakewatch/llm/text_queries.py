@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm import line_dedup, mixing, toxicity
+from lakewatch.llm import line_dedup, mixing, packing, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +41,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = mixing.mixing_plan(sizes)
     return (sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * mixing.copies(F.col("doc_id"))).alias("taken")))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(table(spark, tables_dir, "documents"), tokenizer, keep_ids=False)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
