@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm import line_dedup, mixing, packing, toxicity
+from lakewatch.llm import line_dedup, minhash, mixing, packing, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack(table(spark, tables_dir, "documents"), tokenizer, keep_ids=False)
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its class of near-duplicates, named by the class's smallest document id."""
+    return minhash.near_duplicate_classes(table(spark, tables_dir, "documents"))
