@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm import line_dedup, minhash, mixing, packing, toxicity
+from lakewatch.llm import divergence, line_dedup, minhash, mixing, packing, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,16 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its class of near-duplicates, named by the class's smallest document id."""
     return minhash.near_duplicate_classes(table(spark, tables_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures of every document, and whether it is kept.
+
+    Texts of under 50 words, or with over half their words in repeated
+    three-word runs, fail outright; the others are judged by how far they
+    diverge from their language.
+    """
+    figures = divergence.quality_figures(table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return figures.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          failed.alias("base_failed"), (~failed & ~F.col("diverges")).alias("kept"), "word_distance", "class_distance")
