@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm import divergence, line_dedup, minhash, mixing, packing, toxicity
+from lakewatch.llm import divergence, line_dedup, minhash, mixing, packing, passages, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return figures.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           failed.alias("base_failed"), (~failed & ~F.col("diverges")).alias("kept"), "word_distance", "class_distance")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, how many lie in passages found elsewhere too, and a digest of the words that stay."""
+    left = passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
