@@ -14,16 +14,18 @@ as they occur.
 from __future__ import annotations
 
 import zlib
+from array import array
+from base64 import b64decode
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lakewatch.config import new_run_dir
 
@@ -34,7 +36,9 @@ LEAST_CUT = 16
 END_ID = 1
 # Partitions whose open sequences are merged in one task.
 MERGED_PARTITIONS = 64
-CACHED_WORDS = 400_000
+# How the vocabulary cuts text into words before merging bytes, and the text of its end mark, whose id follows the ranks.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_TEXT = "<|endoftext|>"
 TEXTS_AT_ONCE = 512
 COLUMNS = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
            "doc_tokens": pa.int64(), "sequence_id": pa.int64(), "offset": pa.int64(), "ids": pa.binary(),
@@ -42,34 +46,18 @@ COLUMNS = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids
 
 
 class Encoder:
-    """Token ids of whole texts, as the tokenizer gives them.
+    """Token ids of whole texts by a byte-level BPE vocabulary, given as the lines of a rank file."""
 
-    The tokenizer never joins text across a single blank between words, so
-    each distinct word with its leading blank is encoded once and looked up
-    from then on.  Texts with runs of white space before a blank are encoded
-    as a whole.
-    """
-
-    def __init__(self, tokenizer_json: str) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {}
-        self._loose: set[str] = {""}  # words a following blank would join
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def __init__(self, ranks: bytes) -> None:
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        ranks_of = {b64decode(token): int(rank) for token, rank in pairs}
+        self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks_of,
+                                      special_tokens={END_TEXT: len(ranks_of)})
 
     def ids(self, text: str) -> np.ndarray:
-        first, *words = text.split(" ")
-        distinct = set(words)
-        new = [w for w in distinct if w not in self._known]
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known.clear()
-            new = list(distinct)
-        self._known.update(zip(new, self._encode([f" {w}" for w in new])))
-        self._loose.update(w for w in new if w[-1:].isspace())
-        if words and (first == "" or first[-1].isspace() or not self._loose.isdisjoint(words[:-1])):
-            return np.frombuffer(self._encode([text])[0], "<u4")
-        return np.frombuffer(self._encode([first])[0] + b"".join(map(self._known.__getitem__, words)), "<u4")
+        """The end mark counts as one id where a text spells it out."""
+        found = self._bpe.encode(text, allowed_special="all") if END_TEXT in text else self._bpe.encode_ordinary(text)
+        return np.frombuffer(array("I", found), "<u4")
 
 
 @dataclass
@@ -158,7 +146,7 @@ class _Rows:
                                    for values, (name, kind) in zip(columns, COLUMNS.items())], list(COLUMNS))
 
 
-def pack(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True, size: int = SEQUENCE_TOKENS,
+def pack(docs: DataFrame, ranks_file: str, keep_ids: bool = True, size: int = SEQUENCE_TOKENS,
          most_open: int = OPEN_SEQUENCES) -> DataFrame:
     """One row per piece of a document.
 
@@ -166,16 +154,17 @@ def pack(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True, size: int
     ``offset`` its place in the packed data, ``ids`` its token ids as
     little-endian unsigned 32-bit integers (NULL unless ``keep_ids``),
     ``ids_crc32`` their checksum, and ``doc_tokens`` the document's length with
-    the end mark.  ``tokenizer_file`` is read here and travels with the job.
+    the end mark.  ``ranks_file`` holds a byte-level BPE vocabulary as lines of
+    base64 token and rank; it is read here and travels with the job.
     """
     spark = docs.sparkSession
-    tokenizer_json = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    ranks = spark.sparkContext.broadcast(Path(ranks_file).read_bytes())
     id_type = docs.schema["doc_id"].dataType
     ddl = (f"doc_id {id_type.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long, "
            "sequence_id long, offset long, ids binary, merge_group int")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, rows = Encoder(tokenizer_json.value), Packer(size, most_open), _Rows(keep_ids)
+        encoder, packer, rows = Encoder(ranks.value), Packer(size, most_open), _Rows(keep_ids)
         partition, n, id_type = TaskContext.get().partitionId(), 0, None
         for batch in batches:
             id_type = batch.schema.field(0).type
