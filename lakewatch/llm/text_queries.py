@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewatch.llm import divergence, line_dedup, minhash, mixing, packing, passages, toxicity
+from lakewatch.llm import divergence, line_dedup, minhash, mixing, packing, passages, ppm, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, how many lie in passages found elsewhere too, and a digest of the words that stay."""
     left = passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a byte model of nine tenths of them, beside a word-frequency baseline."""
+    docs = table(spark, tables_dir, "documents")
+    scored = ppm.score_documents(docs, id_fold(F.col("doc_id"), 10) != 0)
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
