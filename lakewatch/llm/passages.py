@@ -188,14 +188,15 @@ def remove_repeated_passages(docs: DataFrame, bucket_strings: int = BUCKET_STRIN
     key = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     listed = stored(texts.mapInArrow(_list_minimisers, f"doc_id {id_type}, text_hash long, minimiser long, places long"))
-    shared = listed.groupBy("minimiser").agg(F.sum("places").alias("n")).filter("n > 1")
+    shared = stored(listed.groupBy("minimiser").agg(F.sum("places").alias("n")).filter("n > 1"))
     wanted = listed.join(shared, "minimiser").groupBy(*key).agg(F.collect_set(F.struct("minimiser", "n")).alias("shared"))
-    strings = stored(texts.join(wanted, key).mapInArrow(
-        _pack_strings(bucket_strings), f"doc_id {id_type}, text_hash long, first long, minimiser long, packed binary, window binary"))
+    strings = texts.join(wanted, key).mapInArrow(
+        _pack_strings(bucket_strings), f"doc_id {id_type}, text_hash long, first long, minimiser long, packed binary, window binary")
     runs = (strings.filter("packed IS NOT NULL").repartition("minimiser").sortWithinPartitions("minimiser")
             .mapInArrow(_count_buckets, f"doc_id {id_type}, text_hash long, first long, n long"))
-    single = strings.filter("window IS NOT NULL").select(*key, "first", "window")
-    again = single.groupBy("window").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("window")
-    runs = runs.unionByName(single.join(again, "window").select(*key, "first", F.lit(1).cast("long").alias("n")))
+    if shared.filter(F.col("n") > bucket_strings).count():
+        single = strings.filter("window IS NOT NULL").select(*key, "first", "window")
+        again = single.groupBy("window").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("window")
+        runs = runs.unionByName(single.join(again, "window").select(*key, "first", F.lit(1).cast("long").alias("n")))
     runs = runs.groupBy(*key).agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     return texts.join(runs, key, "left").mapInArrow(_cut_out, f"doc_id {id_type}, n_words long, n_removed long, kept string")
