@@ -1,11 +1,10 @@
-"""JSON decoding with a declared schema, never inference.
-
-``from_json`` in permissive mode gives partial results: a wrongly typed
-field becomes NULL while the others survive, and a payload that is not
-JSON at all gives every field NULL.  The extra ``_corrupt_record`` field
-is filled for both cases, so telling "a complete object with some bad
-fields" from "not an object" needs a second, cheap parse; callers only
-run it on the rows where the answer matters.
+"""Strict JSON decoding with a declared schema, never inference.
+
+``from_json`` stops reading once it has a complete value, so text after an
+object goes unnoticed, and it converts some wrongly typed fields.  Here the
+text is parsed as the first element of an array that ends with a marker: the
+marker is reached, in second place, only if the text is exactly one value.
+A wrongly typed field is NULL while the others survive.
 """
 
 from __future__ import annotations
@@ -14,28 +13,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-_CORRUPT_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}
-_PROBE_SCHEMA = T.StructType([T.StructField(CORRUPT_FIELD, T.StringType())])
+_MARKER = "_end_of_text"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+# String fields that may have been another JSON type: numbers, true, false, arrays and objects.
+_OTHER_TYPE = r"^(-?[0-9]|true$|false$|[\[{])"
 
 
-def decode_payload(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` into ``schema`` plus a ``_corrupt_record`` string field.
+def parse_marked(text: Column, schema: T.StructType) -> Column:
+    """``text`` and the end marker as an array; read it with ``only_object``."""
+    fields = T.StructType([*schema.fields, T.StructField(_MARKER, T.BooleanType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARKER}":true}}]')), T.ArrayType(fields), _STRICT)
 
-    NULL or empty text gives a NULL struct; malformed text gives a struct of
-    NULL fields with ``_corrupt_record`` set.  Integers widen to double,
-    unquoted ``NaN`` parses as NaN, quoted numbers do not fill numeric fields.
-    """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    return F.from_json(text, with_corrupt, _CORRUPT_OPTIONS)
+
+def only_object(marked: Column) -> Column:
+    """The object's fields, or NULL unless the text was one complete JSON object."""
+    whole = (F.size(marked) == 2) & F.get(marked, F.lit(1)).getField(_MARKER) & F.get(marked, F.lit(0)).isNotNull()
+    return F.when(whole, F.get(marked, F.lit(0)))
 
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object (``NaN`` counts as a number); never NULL."""
-    probe = F.from_json(text, _PROBE_SCHEMA, _CORRUPT_OPTIONS)
-    return F.coalesce(probe.isNotNull() & probe.getField(CORRUPT_FIELD).isNull(), F.lit(False))
+    return only_object(parse_marked(text, T.StructType([]))).isNotNull()
 
 
-def json_key_present(text: Column, key: str) -> Column:
-    """True when ``text`` is a JSON object with top-level key ``key`` (even if its value is null)."""
-    return F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False))
+def field_as_typed(text: Column, name: str, value: Column, kind: T.DataType) -> Column:
+    """``value``, read from the object ``text``, or NULL if the field had another JSON type.
+
+    The parser turns a quoted "NaN" into a number, and any JSON value into
+    text.  Only values that can have come about that way are looked up again.
+    """
+    if isinstance(kind, T.StringType):
+        doubtful = value.rlike(_OTHER_TYPE)
+    elif isinstance(kind, T.DoubleType):
+        doubtful = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    else:
+        return value
+    sent = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    is_text = F.lit(isinstance(kind, T.StringType))
+    wrong = F.coalesce((sent == "STRING") != is_text, F.lit(False))
+    return F.when(~F.coalesce(doubtful, F.lit(False)), value).when(~wrong, value)

@@ -12,28 +12,19 @@ A record is corrupt exactly when ``keep_valid`` would drop it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewatch.functions.json import is_json_object
-from lakewatch.operators.ingest import PAYLOAD_CORRUPT, PAYLOAD_NULL, PAYLOAD_TEXT, decode_records
+from lakewatch.operators.ingest import PAYLOAD_NULL, decode_records
 from lakewatch.rules import RuleSet
 
 REASONS = ("unparseable", "unknown_sensor", "missing_value", "out_of_range")
 
 
-def _is_object() -> Column:
-    # A decoded known sensor proves the payload was an object; only the other
-    # rows pay for the second parse, and only when the first one flagged them.
-    return (F.when(F.col(PAYLOAD_NULL), F.lit(False))
-            .when(~F.col(PAYLOAD_CORRUPT), F.lit(True))
-            .otherwise(is_json_object(F.col(PAYLOAD_TEXT))))
-
-
 def with_object_flag(decoded: DataFrame) -> DataFrame:
     """Add ``is_object``: the payload is one complete JSON object."""
-    return decoded.withColumn("is_object", _is_object())
+    return decoded.withColumn("is_object", ~F.col(PAYLOAD_NULL))
 
 
 def mark_corrupt(decoded: DataFrame, rules: RuleSet) -> DataFrame:
@@ -43,7 +34,6 @@ def mark_corrupt(decoded: DataFrame, rules: RuleSet) -> DataFrame:
     reason = (F.when(F.col(PAYLOAD_NULL), F.lit("unparseable"))
               .when(RuleSet.known(), F.when(value.isNull(), F.lit("missing_value"))
                     .when(~RuleSet.in_range(value), F.lit("out_of_range")))
-              .when(~_is_object(), F.lit("unparseable"))
               .otherwise(F.lit("unknown_sensor")))
     return df.withColumn("reason", reason).withColumn("is_corrupt", F.col("reason").isNotNull())
 

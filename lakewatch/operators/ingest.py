@@ -10,16 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewatch.functions.json import CORRUPT_FIELD, decode_payload
+from lakewatch.functions.json import field_as_typed, only_object, parse_marked
 from lakewatch.functions.time import epoch_ms_to_timestamp
 from lakewatch.rules import RULE_COLUMNS, RuleSet
-from lakewatch.schemas import PAYLOAD_FIELDS, PAYLOAD_SCHEMA
+from lakewatch.schemas import PAYLOAD_SCHEMA
 
-# Hidden columns carried by decode_records for the corrupt-record checks.
-PAYLOAD_TEXT = "_payload_text"
+# Hidden column carried by decode_records for the corrupt-record checks.
 PAYLOAD_NULL = "_payload_null"
-PAYLOAD_CORRUPT = "_payload_corrupt"
-DECODE_HIDDEN = [PAYLOAD_TEXT, PAYLOAD_NULL, PAYLOAD_CORRUPT]
+DECODE_HIDDEN = [PAYLOAD_NULL]
 
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -27,25 +25,25 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
 
     Keeps the ``keep`` record columns, adds the payload fields (sensor, value,
     unit, timestamp, source, anomaly) and ``kafka_ts`` (the record time).  No
-    row is dropped; bad payloads give NULL fields.  The payload is parsed
-    once: ``explode(array(...))`` stops the optimizer from copying the
-    parse into every later predicate.  Hidden ``_payload_*`` columns keep
-    what the corrupt-record checks need and are dropped by ``public``.
+    row is dropped; a payload that is not one complete JSON object gives NULL
+    fields, and so does a field of the wrong JSON type.  The payload is parsed
+    once: ``explode(array(...))`` stops the optimizer from copying the parse
+    into every later predicate.  The hidden ``_payload_null`` tells the
+    corrupt-record checks that there was no object; ``public`` drops it.
     """
     text = F.col("value").cast("string")
     parsed = records.select(
         *[F.col(c) for c in keep],
         F.col("timestamp").alias("kafka_ts"),
-        text.alias(PAYLOAD_TEXT),
-        F.explode(F.array(decode_payload(text, PAYLOAD_SCHEMA))).alias("_payload"),
-    )
+        text.alias("_text"),
+        F.explode(F.array(parse_marked(text, PAYLOAD_SCHEMA))).alias("_marked"),
+    ).withColumn("_payload", only_object(F.col("_marked")))
     return parsed.select(
         *keep,
-        *[F.col("_payload").getField(f).alias(f) for f in PAYLOAD_FIELDS],
+        *[field_as_typed(F.col("_text"), f.name, F.col("_payload").getField(f.name), f.dataType).alias(f.name)
+          for f in PAYLOAD_SCHEMA.fields],
         "kafka_ts",
-        PAYLOAD_TEXT,
         F.col("_payload").isNull().alias(PAYLOAD_NULL),
-        F.col("_payload").getField(CORRUPT_FIELD).isNotNull().alias(PAYLOAD_CORRUPT),
     )
 
 

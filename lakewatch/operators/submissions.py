@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakewatch.functions.json import only_object, parse_marked
 from lakewatch.rules import RULE_MAX, RULE_MIN, RuleSet
 
 # Body fields read as text: a JSON number keeps its literal text, a JSON
@@ -43,14 +44,14 @@ def parse_bodies(submissions: DataFrame) -> DataFrame:
         "*",
         F.explode(F.array(F.struct(
             F.json_object_keys(body).alias("keys"),
-            F.from_json(body, _BODY_SCHEMA).alias("fields"),
-        ))).alias("_parsed"))
+            parse_marked(body, _BODY_SCHEMA).alias("marked"),
+        ))).alias("_parsed")).withColumn("_fields", only_object(F.col("_parsed.marked")))
     return parsed.select(
         *submissions.columns,
-        F.col("_parsed.keys").alias("_keys"),
-        F.col("_parsed.fields.sensor").alias("_sensor"),
-        F.col("_parsed.fields.value").alias("_value_text"),
-        F.col("_parsed.fields.unit").alias("_unit"),
+        F.when(F.col("_fields").isNotNull(), F.col("_parsed.keys")).alias("_keys"),
+        F.col("_fields.sensor").alias("_sensor"),
+        F.col("_fields.value").alias("_value_text"),
+        F.col("_fields.unit").alias("_unit"),
     )
 
 
