@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewatch.llm.storage import stored
+from lakewatch.llm.storage import stored, written
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 5
@@ -187,7 +187,7 @@ def remove_repeated_passages(docs: DataFrame, bucket_strings: int = BUCKET_STRIN
     id_type = docs.schema["doc_id"].dataType.simpleString()
     key = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    listed = stored(texts.mapInArrow(_list_minimisers, f"doc_id {id_type}, text_hash long, minimiser long, places long"))
+    listed = written(texts.mapInArrow(_list_minimisers, f"doc_id {id_type}, text_hash long, minimiser long, places long"), "passages")
     shared = stored(listed.groupBy("minimiser").agg(F.sum("places").alias("n")).filter("n > 1"))
     wanted = listed.join(shared, "minimiser").groupBy(*key).agg(F.collect_set(F.struct("minimiser", "n")).alias("shared"))
     strings = texts.join(wanted, key).mapInArrow(
