@@ -23,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     edges = stored(edges.select("a", "b").filter("a <> b").distinct())
     roots = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("root", F.col("node"))
-    while not edges.isEmpty():
+    while edges.count():
         moved = stored(step(edges))
         roots = stored(roots.join(moved.withColumnRenamed("node", "root"), "root", "left")
                        .select("node", F.coalesce("to", "root").alias("root")))

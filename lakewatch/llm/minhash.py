@@ -10,7 +10,9 @@ are thrown: about k ln k + 2k for k coordinates, however long the text.
 
 Documents that agree on all coordinates of a band share a bucket.  Buckets are
 never expanded into all their pairs: members meet one leader at a time, and
-members already found in one class need no further comparison.
+members already found in one class need no further comparison.  Before what is
+left is compared, documents that can't be alike to any other go: a copy with
+many words changed has too few shingles that occur elsewhere at all.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 # Rounds in which a bucket's members meet one leader; what is still open then is compared in full.
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 2
 TEXTS_AT_ONCE = 512
 _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -121,6 +123,23 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["doc_id", "words", "buckets"])
 
 
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            units = [_weight_units(shingles(text.encode("utf-8", "replace").split())) for text in part.column(1).to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(units)), [len(u) for u in units]))
+            yield pa.record_batch([part.column(0).take(row), pa.array(np.concatenate(units).view(np.int64))], ["doc_id", "unit"])
+
+
+def shared_weight(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``weight`` of its shingles and ``shared``, the weight that any other of the texts has too."""
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    units = texts.select("doc_id", "text").mapInArrow(_units, f"doc_id {id_type}, unit long")
+    common = units.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return units.join(common, "unit", "left").groupBy("doc_id").agg(F.count(F.lit(1)).alias("weight"), F.count("n").alias("shared"))
+
+
 @F.pandas_udf(BooleanType())
 def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     cut = lambda text: shingles(text.encode("utf-8", "replace").split())
@@ -159,7 +178,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         if turn:  # buckets of one class, and of two documents that have met, are done
             undone = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
             placed = stored(placed.join(undone.filter("low < high AND n > 2").select("bucket"), "bucket"))
-            if placed.isEmpty():
+            if turn == 1:
+                apart = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+                able = stored(shared_weight(apart).filter(F.col("shared") >= SIMILARITY * F.col("weight")))
+                placed = stored(placed.join(able.select("doc_id"), "doc_id", "left_semi"))
+            if not placed.count():
                 break
             members = placed.select("doc_id", "bucket")
         other = placed.select("bucket", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
@@ -167,8 +190,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
             other = (placed.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "doc_id", "root")).alias("leader"))
                      .select("bucket", F.col("leader.doc_id").alias("other"), F.col("leader.root").alias("other_root")))
-        pairs = (placed.join(other, "bucket").filter("root <> other_root")
-                 .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+        met = placed.join(other, "bucket").filter("root <> other_root")
+        if turn == LEADER_ROUNDS:  # a pair comes up once, in the first of the buckets that it shares
+            held = able.join(signed.groupBy("doc_id").agg(F.min("buckets").alias("buckets")), "doc_id")
+            placed, other = (side.join(held.select(F.col("doc_id").alias(name), F.struct("buckets", "weight", "shared").alias(as_name)), name)
+                             for side, name, as_name in ((placed, "doc_id", "x"), (other, "other", "y")))
+            most = F.least("x.shared", "y.shared")
+            met = placed.join(other, "bucket").filter(
+                (F.col("root") < F.col("other_root")) & (most >= SIMILARITY * (F.col("x.weight") + F.col("y.weight") - most))
+                & (F.col("bucket") == F.array_min(F.array_intersect("x.buckets", "y.buckets"))))
+        pairs = (met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         compared = pairs if compared is None else compared.unionByName(pairs)
         found = stored(linked(pairs))
