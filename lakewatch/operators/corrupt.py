@@ -48,11 +48,14 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def quarantine_records(records: DataFrame, rules: RuleSet) -> DataFrame:
-    """Corrupt records with their coordinates, key and value bytes unchanged, record time and reason."""
-    raw = records.select("partition", "offset", "key", F.col("value").alias("_record_value"),
-                         "value", "timestamp")
-    marked = mark_corrupt(decode_records(raw, ("partition", "offset", "key", "_record_value")), rules)
+def mark_records(records: DataFrame, rules: RuleSet) -> DataFrame:
+    """Records decoded and marked, with their key and value bytes beside the decoded fields."""
+    raw = records.withColumn("_record_value", F.col("value"))
+    return mark_corrupt(decode_records(raw, ("partition", "offset", "key", "_record_value")), rules)
+
+
+def quarantined(marked: DataFrame) -> DataFrame:
+    """The corrupt ones of ``mark_records``: coordinates, key and value bytes unchanged, record time and reason."""
     return marked.filter(F.col("is_corrupt")).select(
         "partition", "offset", "key", F.col("_record_value").alias("value"),
         F.col("kafka_ts").alias("timestamp"), "reason")

@@ -10,6 +10,8 @@ task.
 
 from __future__ import annotations
 
+from typing import Optional
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ MAX_DAYS = 90
 MAX_ANOMALIES = 100
 
 
-def _check_int(name: str, value, lo: int, hi: int) -> None:
-    if isinstance(value, bool) or not isinstance(value, int) or not lo <= value <= hi:
-        raise ValueError(f"{name} must be an integer from {lo} to {hi}, not {value!r}")
+def _check_int(name: str, value, lo: int, hi: Optional[int] = None) -> None:
+    if isinstance(value, bool) or not isinstance(value, int) or value < lo or (hi is not None and value > hi):
+        raise ValueError(f"{name} must be an integer from {lo}{'' if hi is None else f' to {hi}'}, not {value!r}")
 
 
 def _stat_columns() -> list[str]:
@@ -95,13 +97,13 @@ WIRE = ["sensor", "value", "unit", "timestamp", "source", "anomaly"]
 def latest_readings(decoded: DataFrame, rules: RuleSet, sensor: str, n: int = 1) -> DataFrame:
     """The ``n`` newest readings of ``sensor`` as sent (before validation), as wire fields."""
     rules.require(sensor)
-    _check_int("n", n, 1, 1000)
+    _check_int("n", n, 1)
     return decoded.filter(F.col("sensor") == sensor).orderBy(*newest_first()).limit(n).select(*WIRE)
 
 
 def latest_readings_all_sensors(decoded: DataFrame, rules: RuleSet, n: int = 3) -> DataFrame:
     """For every rule kind, its ``n`` newest readings as sent."""
-    _check_int("n", n, 1, 1000)
+    _check_int("n", n, 1)
     known = rules.with_rule(decoded, "sensor").filter(RuleSet.known())
     w = Window.partitionBy("sensor").orderBy(*newest_first())
     return (known.withColumn("_rank", F.row_number().over(w))

@@ -1,10 +1,9 @@
 """Curated-zone maintenance: compaction and re-flagging under a changed rule set.
 
-Both rewrite partition folders with Spark's dynamic partition overwrite:
-new files are written to a staging folder and, at job commit, each touched
-partition folder is swapped for its new version, so a reader lists either
-the old or the new files of a partition, never both, and untouched folders
-stay as they are.  Use these on zones written by batch jobs; a folder kept
+Both write new versions of partition folders beside the old ones and publish
+them in one step (``lakewatch.sources.versions``), so a reader gets either the
+old or the new files, never both or neither, and untouched folders stay as
+they are.  Use these on zones written by batch jobs; a folder kept
 by a streaming file sink is read through the sink's log and must be
 rebuilt by its stream instead.
 """
@@ -17,18 +16,12 @@ from pyspark.sql import functions as F
 from lakewatch.rules import RuleSet
 from lakewatch.schemas import CURATED_COLUMNS, CURATED_PARTITIONS
 from lakewatch.sources.lake import read_curated
+from lakewatch.sources.versions import publish, write_version
 
 # Partition folders: at most this many are broadcast as a filter list.
 MAX_BROADCAST_PARTITIONS = 100_000
 
 
-def _overwrite_partitions(df: DataFrame, zone: str) -> None:
-    (df.select(*CURATED_COLUMNS).hint("rebalance", *CURATED_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("compression", "snappy")
-     .partitionBy(*CURATED_PARTITIONS).parquet(zone))
-
-
 def compact_zone(spark: SparkSession, zone: str) -> None:
     """Rewrite every partition folder of the curated zone into few files; rows are unchanged.
 
@@ -37,7 +30,7 @@ def compact_zone(spark: SparkSession, zone: str) -> None:
     oversized folder over several, so file sizes follow
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
-    _overwrite_partitions(read_curated(spark, zone), zone)
+    publish(spark, zone, write_version(read_curated(spark, zone), zone, CURATED_PARTITIONS))
 
 
 def ruled(curated: DataFrame, rules: RuleSet) -> DataFrame:
@@ -54,7 +47,7 @@ def reflag(curated: DataFrame, rules: RuleSet) -> DataFrame:
 def reflag_zone(spark: SparkSession, zone: str, rules: RuleSet) -> int:
     """Rewrite only the partition folders in which some stored flag changes; returns how many."""
     current = ruled(read_curated(spark, zone), rules)
-    changed = (current.filter(F.col("is_anomaly") != RuleSet.anomalous(F.col("value")))
+    changed = (current.filter(~F.col("is_anomaly").eqNullSafe(RuleSet.anomalous(F.col("value"))))
                .select(*CURATED_PARTITIONS).distinct())
     n = changed.count()
     if n == 0:
@@ -62,6 +55,6 @@ def reflag_zone(spark: SparkSession, zone: str, rules: RuleSet) -> int:
     keys = changed.select(*[F.col(c).alias(f"_key_{c}") for c in CURATED_PARTITIONS])
     keys = F.broadcast(keys) if n <= MAX_BROADCAST_PARTITIONS else keys
     cond = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in CURATED_PARTITIONS]
-    affected = current.join(keys, cond, "left_semi")
-    _overwrite_partitions(affected.withColumn("is_anomaly", RuleSet.anomalous(F.col("value"))), zone)
+    affected = current.join(keys, cond, "left_semi").withColumn("is_anomaly", RuleSet.anomalous(F.col("value")))
+    publish(spark, zone, write_version(affected.select(*CURATED_COLUMNS), zone, CURATED_PARTITIONS))
     return n

@@ -6,7 +6,7 @@ high-cardinality key, so no group's raw rows meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakewatch.functions.time import lag_ms
@@ -119,3 +119,47 @@ def source_activity(curated: DataFrame) -> DataFrame:
                  (F.count_if(F.col("is_anomaly")) / F.count(F.lit(1)) * 100).alias("anomaly_rate_pct"),
                  F.min("event_time").alias("first_event_time"),
                  F.max("event_time").alias("last_event_time")))
+
+
+def topic_delivery_audit(records: DataFrame) -> DataFrame:
+    """Per topic partition: lost offsets, records delivered more than once and payloads sent again.
+
+    A payload counts as sent again if key and value equal those at a lower
+    offset; NULL and empty values never do.  Copies of a record add only to
+    ``records`` and ``redelivered``.
+    """
+    place = ["topic", "partition"]
+    offsets = records.groupBy(*place, "offset").agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.struct("key", "value")).alias("payload"))
+    counts = offsets.groupBy(*place).agg(
+        F.sum("n").alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("distinct"))
+    # Of each payload's offsets all but the lowest are repeats.
+    again = (offsets.filter(F.octet_length("payload.value") > 0)
+             .groupBy(*place, F.sha2(F.col("payload.value"), 256), F.sha2(F.col("payload.key"), 256))
+             .agg((F.count(F.lit(1)) - 1).alias("again")).groupBy(*place).agg(F.sum("again").alias("resent_payloads")))
+    return counts.join(again, place, "left").select(
+        *place, "records", "first_offset", "last_offset", (F.col("records") - F.col("distinct")).alias("redelivered"),
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct")).alias("missing_offsets"),
+        F.coalesce("resent_payloads", F.lit(0)).alias("resent_payloads"))
+
+
+def anomaly_episodes(curated: DataFrame) -> DataFrame:
+    """Runs of successive anomalous event times of each sensor kind and site, with their start, end and recovery.
+
+    An event time is anomalous if any reading of it is.  Readings without a
+    site or event time are left out; ``recovered_at`` is NULL while an
+    episode lasts.
+    """
+    series = ["sensor_type", "source"]
+    flagged = F.when(F.col("is_anomaly"), F.col("value"))
+    instants = (curated.filter("source IS NOT NULL AND event_time IS NOT NULL").groupBy(*series, "event_time")
+                .agg(F.max("is_anomaly").alias("bad"), F.min(flagged).alias("low"), F.max(flagged).alias("high")))
+    in_time = Window.partitionBy(*series).orderBy("event_time")
+    # All anomalous instants between two normal ones have seen the same number of normal ones.
+    runs = (instants.withColumn("next_at", F.lead("event_time").over(in_time))
+            .withColumn("normal_before", F.sum(F.when(F.col("bad"), 0).otherwise(1)).over(in_time)).filter("bad"))
+    return (runs.groupBy(*series, "normal_before")
+            .agg(F.min("event_time").alias("started_at"), F.max("event_time").alias("last_anomaly_at"),
+                 F.max_by("next_at", "event_time").alias("recovered_at"), F.count(F.lit(1)).alias("instants"),
+                 F.min("low").alias("min_value"), F.max("high").alias("max_value")).drop("normal_before"))

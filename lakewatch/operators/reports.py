@@ -85,7 +85,7 @@ def daily_stats(curated: DataFrame, sensor: Optional[str] = None) -> DataFrame:
 
 
 def sensor_types(curated: DataFrame) -> DataFrame:
-    """Distinct sensor kinds; on a partitioned zone this reads folder names, not data."""
+    """Distinct sensor kinds, combined in each task before the shuffle; only that column is read."""
     return curated.select("sensor_type").distinct()
 
 

@@ -124,35 +124,38 @@ def consumption_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_consumption(spark, out)
 
 
-def read_curated_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated zone read back with its declared schema and partition columns from folder names."""
-    return read_curated(spark, tables.curated_zone(spark, tables_dir))
+def read_curated_zone(spark: SparkSession, tables_dir: str, zone: Optional[str] = None) -> DataFrame:
+    """The curated zone read back with its declared schema and partition columns from folder names.
+
+    ``zone`` names an existing zone folder; without it, here and in the jobs
+    below, the readings table is laid out as one the first time.
+    """
+    return read_curated(spark, zone or tables.curated_zone(spark, tables_dir))
 
 
 def sensor_month_count(spark: SparkSession, tables_dir: str, sensor: str = "temperature",
-                       year: int = 2026, month: int = 1) -> DataFrame:
+                       year: int = 2026, month: int = 1, zone: Optional[str] = None) -> DataFrame:
     """Readings of one sensor-month, scanning only that sensor-month's partition folders."""
-    zone = tables.zone_frame(spark, tables.curated_zone(spark, tables_dir))
-    return reports.count_readings(zone, sensor, year, month)
+    readings = tables.zone_frame(spark, zone or tables.curated_zone(spark, tables_dir))
+    return reports.count_readings(readings, sensor, year, month)
 
 
 def lake_sql(spark: SparkSession, tables_dir: str, sql: Optional[str] = None,
-             args: Optional[dict] = None) -> DataFrame:
+             args: Optional[dict] = None, zone: Optional[str] = None) -> DataFrame:
     """Run SQL text against the curated zone as view ``curated`` (default: readings per sensor and month)."""
-    zone = tables.zone_frame(spark, tables.curated_zone(spark, tables_dir))
+    readings = tables.zone_frame(spark, zone or tables.curated_zone(spark, tables_dir))
     if sql is None:
         sql = ("SELECT sensor_type, year, month, count(*) AS readings FROM curated "
                "WHERE sensor_type = :sensor GROUP BY sensor_type, year, month")
         args = {"sensor": "temperature"}
-    return query_lake(spark, zone, sql, args)
+    return query_lake(spark, readings, sql, args)
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the sensor profile as CSV twice into one folder and read back what is left, as text."""
+    """Export the sensor profile as CSV and read it back as text."""
     use_utc(spark)
     out = new_run_dir(spark, "report_csv_export") + "/sensor_profile"
     profile = reports.sensor_profile(tables.lake(spark, tables_dir))
-    export_csv(profile.limit(1), out)
     export_csv(profile, out)
     return spark.read.option("header", "true").schema(
         "sensor_type string, mean_value string, min_value string, max_value string, "
@@ -160,17 +163,17 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_analytics_reports(spark: SparkSession, tables_dir: str, out_dir: Optional[str] = None,
-                           pruned=("temperature", 2026, 1)) -> DataFrame:
+                           pruned=("temperature", 2026, 1), zone: Optional[str] = None) -> DataFrame:
     """The lake report run: three CSV reports, the full and the pruned count; returns the profile."""
     use_utc(spark)
     out = out_dir or new_run_dir(spark, "lake_analytics_reports")
-    zone = tables.zone_frame(spark, tables.curated_zone(spark, tables_dir))
-    profile = reports.sensor_profile(zone)
-    export_csv(reports.top_anomaly_days(zone, 5), f"{out}/top_anomaly_days")
+    readings = tables.zone_frame(spark, zone or tables.curated_zone(spark, tables_dir))
+    profile = reports.sensor_profile(readings)
+    export_csv(reports.top_anomaly_days(readings, 5), f"{out}/top_anomaly_days")
     export_csv(profile, f"{out}/sensor_profile")
-    export_csv(reports.daily_trend(zone, "temperature"), f"{out}/temperature_daily_trend")
-    counts = (reports.count_readings(zone).withColumn("scope", F.lit("all"))
-              .unionByName(reports.count_readings(zone, *pruned).withColumn("scope", F.lit("pruned"))))
+    export_csv(reports.daily_trend(readings, "temperature"), f"{out}/temperature_daily_trend")
+    counts = (reports.count_readings(readings).withColumn("scope", F.lit("all"))
+              .unionByName(reports.count_readings(readings, *pruned).withColumn("scope", F.lit("pruned"))))
     export_csv(counts, f"{out}/reading_counts")
     return spark.read.option("header", "true").schema(
         "sensor_type string, mean_value double, min_value double, max_value double, "
@@ -197,3 +200,8 @@ def reflag_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending site: readings, sensor kinds, anomaly rate and the span of its event times."""
     return quality.source_activity(tables.lake(spark, tables_dir))
+
+
+def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's successive anomalous readings joined into episodes."""
+    return quality.anomaly_episodes(tables.lake(spark, tables_dir))

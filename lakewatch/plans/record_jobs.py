@@ -8,11 +8,14 @@ aggregates.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewatch.config import new_run_dir
 from lakewatch.operators import corrupt, ingest, lookups, quality, reports, windows, zones
 from lakewatch.plans import tables
+from lakewatch.rules import RuleSet
 from lakewatch.sources.sinks import write_curated_batch
 
 RECORD_COLS = ("partition", "offset")
@@ -133,16 +136,25 @@ def latest_readings_all_sensors(spark: SparkSession, tables_dir: str, n: int = 3
                                                tables.rules(spark, tables_dir), n)
 
 
-
 def corrupt_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route corrupt records, bytes unchanged, to a quarantine folder by reason; valid ones to the
     curated zone.  Returns the quarantine read back."""
     run = new_run_dir(spark, "corrupt_quarantine")
-    rules = tables.rules(spark, tables_dir)
-    records = tables.records(spark, tables_dir)
-    quarantine_dir, curated_dir = f"{run}/quarantine", f"{run}/curated/domain=iot"
-    corrupt.quarantine_records(records, rules).write.mode("overwrite").partitionBy("reason").parquet(
-        quarantine_dir)
-    write_curated_batch(zones.to_curated(ingest.enrich(records, rules, keep=())), curated_dir)
-    return spark.read.schema(corrupt.QUARANTINE_SCHEMA).parquet(quarantine_dir).select(
+    return route_records(tables.records(spark, tables_dir), tables.rules(spark, tables_dir), f"{run}/quarantine",
+                         f"{run}/curated/domain=iot")
+
+
+def route_records(records: DataFrame, rules: RuleSet, quarantine_dir: str, curated_dir: str) -> DataFrame:
+    """Write each record to one of two folders, decoding it once; returns the quarantine read back."""
+    marked = corrupt.mark_records(records, rules).persist(StorageLevel.DISK_ONLY)
+    corrupt.quarantined(marked).write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
+    valid = ingest.flag_anomalies(ingest.with_event_time(marked.filter(~F.col("is_corrupt"))), rules)
+    write_curated_batch(zones.to_curated(valid), curated_dir)
+    marked.unpersist()
+    return records.sparkSession.read.schema(corrupt.QUARANTINE_SCHEMA).parquet(quarantine_dir).select(
         *corrupt.QUARANTINE_SCHEMA.fieldNames())
+
+
+def topic_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: lost offsets, repeated deliveries and payloads sent again."""
+    return quality.topic_delivery_audit(tables.records(spark, tables_dir))

@@ -62,26 +62,18 @@ def curated_zone(spark: SparkSession, tables_dir: str) -> str:
     """A curated-zone folder (partitioned by sensor_type, year, month, day) holding ``lake_readings``.
 
     The zone is written once per version of the table under the checkpoint
-    root and shared read-only by later jobs.  The first job to create the
-    lock file writes it to a private folder and renames it into place, so a
-    reader never sees half a zone.  A job that finds the zone still being
-    written uses a private copy instead of waiting.  Jobs that change a
-    zone make their own copy with ``copy_curated_zone``.
+    root and shared read-only by later jobs.  It is written to a folder of its
+    own and renamed into place, so a reader never sees half a zone and a job
+    that died leaves nothing that later ones would wait for or trip over.  Jobs
+    that change a zone make their own copy with ``copy_curated_zone``.
     """
     src = table_path(tables_dir, "lake_readings")
     final = f"{checkpoint_root(spark)}/lakewatch/zones/curated-{_fingerprint(spark, src)}"
-    hfinal, fs = _fs(spark, final)
-    done, _ = _fs(spark, final + "/_SUCCESS")
-    if fs.exists(done):
-        return final
-    lock, _ = _fs(spark, final + ".lock")
-    if not fs.createNewFile(lock):
-        return copy_curated_zone(spark, tables_dir, f"{final}.private-{uuid.uuid4().hex}")
-    staging = f"{final}.staging-{uuid.uuid4().hex}"
-    write_curated_batch(lake(spark, tables_dir), staging, mode="overwrite")
-    hstaging, _ = _fs(spark, staging)
-    if fs.exists(hfinal) or not fs.rename(hstaging, hfinal):
-        raise RuntimeError(f"could not publish zone {final}")
+    done, fs = _fs(spark, final + "/_SUCCESS")
+    if not fs.exists(done):
+        draft, _ = _fs(spark, copy_curated_zone(spark, tables_dir, f"{final}.draft-{uuid.uuid4().hex}"))
+        if fs.exists(done) or not fs.rename(draft, _fs(spark, final)[0]):
+            fs.delete(draft, True)  # another job was first; its zone has the same rows
     return final
 
 

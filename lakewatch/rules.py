@@ -75,6 +75,8 @@ class RuleSet:
         table = table.select(*[F.col(f.name).cast(f.dataType) for f in RULES_SCHEMA.fields])
         head = table.limit(MAX_INLINE_RULES + 1).collect()
         if len(head) > MAX_INLINE_RULES:
+            if table.groupBy("sensor").count().filter("count > 1").limit(1).count():
+                raise ValueError("a sensor kind has more than one rule")
             return cls(rules=(), table=table)
         return cls(Rule(r.sensor, r.unit, r.valid_min, r.valid_max, r.anomaly_below, r.anomaly_above)
                    for r in head)
@@ -83,14 +85,11 @@ class RuleSet:
     def inline(self) -> bool:
         return self.table is None
 
-    @property
-    def sensors(self) -> list[str]:
-        if not self.inline:
-            raise ValueError("sensor list of a joined rule table is a DataFrame; use sensor_frame()")
-        return [r.sensor for r in self.rules]
-
     def get(self, sensor: str) -> Rule:
-        for r in self.rules:
+        found = self.rules
+        if not self.inline:
+            found = [Rule(*r) for r in self.table.filter(F.col("sensor") == sensor).collect()]
+        for r in found:
             if r.sensor == sensor:
                 return r
         raise ValueError(f"unknown sensor kind {sensor!r}")
@@ -99,16 +98,13 @@ class RuleSet:
         """Raise ValueError unless ``sensor`` is exactly one of the rule kinds."""
         if not isinstance(sensor, str):
             raise ValueError(f"sensor must be a string, not {sensor!r}")
-        if self.inline:
-            self.get(sensor)
-        elif self.table.filter(F.col("sensor") == sensor).limit(1).count() == 0:
-            raise ValueError(f"unknown sensor kind {sensor!r}")
+        self.get(sensor)
 
     def sensor_frame(self, spark) -> DataFrame:
         """One row per rule kind, column ``sensor``."""
         if not self.inline:
             return self.table.select("sensor")
-        return spark.createDataFrame([(s,) for s in self.sensors], "sensor string")
+        return spark.createDataFrame([(s,) for s in [r.sensor for r in self.rules]], "sensor string")
 
     def _case(self, sensor: Column, field: str) -> Column:
         expr = None

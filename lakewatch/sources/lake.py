@@ -21,6 +21,7 @@ from lakewatch.schemas import (
     CURATED_SCHEMA,
     RAW_SCHEMA,
 )
+from lakewatch.sources.versions import read_zone
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class LakePaths:
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """The curated zone at ``path`` with its declared schema, in curated column order."""
-    return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
+    return read_zone(spark, path, CURATED_SCHEMA).select(*CURATED_COLUMNS)
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:

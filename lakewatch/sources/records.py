@@ -65,48 +65,31 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def spread(df: DataFrame, parallelism: Optional[int] = None) -> DataFrame:
-    """Spread rows over at least ``parallelism`` tasks (default: the cluster's cores).
-
-    Decoding JSON is CPU-bound.  When the scan yields fewer splits than there
-    are cores (a few large row groups), the raw records are dealt round-robin
-    to all cores before decoding.  A large input already has far more splits
-    than cores and is left as it is, so this never adds a shuffle at scale.
-    """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_records(spark: SparkSession, source: Source) -> DataFrame:
-    """All retained records as a batch, spread over the cluster's cores for decoding."""
+def read_records(spark: SparkSession, source: Source, ending_offsets: str = "latest") -> DataFrame:
+    """All retained records as a batch, decoded in the splits of the scan."""
     if isinstance(source, KafkaTopic):
         opts = source.read_options(min_partitions=spark.sparkContext.defaultParallelism)
         opts.pop("failOnDataLoss", None)
-        return spark.read.format("kafka").options(**opts).option("endingOffsets", "latest").load()
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(source))
+        return spark.read.format("kafka").options(**opts).option("endingOffsets", ending_offsets).load()
+    return spark.read.schema(RECORD_SCHEMA).parquet(source)
 
 
 def stream_records(spark: SparkSession, source: Source, max_files_per_trigger: Optional[int] = None,
                    max_offsets_per_trigger: Optional[int] = None,
-                   parallelism: Optional[int] = None) -> DataFrame:
+                   min_partitions: Optional[int] = None) -> DataFrame:
     """Records as a stream, oldest first.  Files are taken in modification-time order.
 
-    ``parallelism`` spreads each micro-batch over that many tasks before
-    decoding: Kafka splits its offset ranges (``minPartitions``, no shuffle);
-    a file source deals its rows round-robin, for landing files that are
-    few and large.
+    Each micro-batch is decoded in the splits of its scan.  ``min_partitions``
+    lets Kafka cut its offset ranges into at least that many.
     """
     if isinstance(source, KafkaTopic):
         return (spark.readStream.format("kafka")
-                .options(**source.read_options(max_offsets_per_trigger, parallelism)).load())
+                .options(**source.read_options(max_offsets_per_trigger, min_partitions)).load())
     path = stream_glob(source) if _is_single_file(spark, source) else source
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(path)
-    return stream.repartition(parallelism) if parallelism else stream
+    return reader.parquet(path)
 
 
 def read_rules_table(spark: SparkSession, path: str) -> DataFrame:

@@ -3,9 +3,10 @@
 Stream writers use Spark's file sink: each query commits its files through
 its own log in the zone folder and its own checkpoint, so a restarted query
 resumes after its last committed batch and never writes a batch twice.
-Batch writers use a ``rebalance`` hint on the partition columns: Spark
-groups rows of a partition folder into few files, and adaptive execution
-splits an oversized (hot) folder over several tasks instead of one.
+Raw and curated writers, batch and stream, use a ``rebalance`` hint on the
+partition columns: Spark groups the rows of a partition folder into few
+files, and adaptive execution splits an oversized folder over as many tasks
+as its size asks for (``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
 """
 
 from __future__ import annotations
@@ -35,34 +36,17 @@ def _start(df: DataFrame, fmt: str, path: str, checkpoint: str, partitions: list
     return writer.start(path)
 
 
-def cluster_by_folder(df: DataFrame, partitions: list[str], files_per_folder: Optional[int],
-                      salt_from: str) -> DataFrame:
-    """Send each partition folder's rows of a micro-batch to ``files_per_folder`` tasks.
-
-    Without it every task writes a file into every folder it has rows for
-    (tasks x folders small files).  The salt, a hash of ``salt_from`` modulo
-    ``files_per_folder``, keeps a busy folder spread over that many writers.
-    None leaves the rows where they are.
-    """
-    if not files_per_folder:
-        return df
-    salt = F.pmod(F.xxhash64(F.col(salt_from)), F.lit(files_per_folder))
-    return df.repartition(*[F.col(c) for c in partitions], salt)
-
-
 def write_raw(raw_rows: DataFrame, path: str, checkpoint: str, trigger: Optional[dict] = None,
-              query_name: Optional[str] = None, files_per_folder: Optional[int] = None) -> StreamingQuery:
+              query_name: Optional[str] = None) -> StreamingQuery:
     """Append raw-zone rows as JSON lines partitioned by ingestion year, month, day, hour."""
-    rows = cluster_by_folder(raw_rows, RAW_PARTITIONS, files_per_folder, "raw_json")
-    return _start(rows, "json", path, checkpoint, RAW_PARTITIONS, trigger, query_name)
+    return _start(raw_rows.hint("rebalance", *RAW_PARTITIONS), "json", path, checkpoint, RAW_PARTITIONS, trigger, query_name)
 
 
 def write_curated(curated_rows: DataFrame, path: str, checkpoint: str, trigger: Optional[dict] = None,
-                  query_name: Optional[str] = None, files_per_folder: Optional[int] = None) -> StreamingQuery:
+                  query_name: Optional[str] = None) -> StreamingQuery:
     """Append curated rows as Snappy Parquet partitioned by sensor_type, year, month, day."""
-    rows = cluster_by_folder(curated_rows, CURATED_PARTITIONS, files_per_folder, "event_time")
-    return _start(rows, "parquet", path, checkpoint, CURATED_PARTITIONS, trigger, query_name,
-                  compression="snappy")
+    return _start(curated_rows.hint("rebalance", *CURATED_PARTITIONS), "parquet", path, checkpoint, CURATED_PARTITIONS,
+                  trigger, query_name, compression="snappy")
 
 
 def write_consumption(windows: DataFrame, path: str, checkpoint: str, trigger: Optional[dict] = None,
@@ -92,9 +76,9 @@ def write_consumption_batch(windows: DataFrame, path: str, mode: str = "overwrit
 def export_csv(report: DataFrame, path: str) -> None:
     """Write ``report`` as CSV with a header, replacing earlier output; NULL is an empty field.
 
-    Reports are small aggregates, so the export is one file.
+    Adaptive execution puts a small report into one file and splits a large one.
     """
-    (report.coalesce(1).write.mode("overwrite")
+    (report.hint("rebalance").write.mode("overwrite")
      .option("header", "true").option("nullValue", "").option("emptyValue", "")
      .csv(path))
 

@@ -27,25 +27,21 @@ ZONES = ("raw", "curated", "consumption")
 
 def run_pipeline(records: DataFrame, lake: LakePaths, rules: RuleSet, trigger: Optional[dict] = None,
                  zones: Iterable[str] = ZONES, duration: str = "5 minutes",
-                 lateness: str = "2 minutes", files_per_folder: Optional[int] = None) -> list[StreamingQuery]:
+                 lateness: str = "2 minutes") -> list[StreamingQuery]:
     """Start one query per zone over the record stream ``records``; returns the started queries.
 
     ``trigger`` is a ``DataStreamWriter.trigger`` keyword dict, by default a
     30-second processing-time trigger; ``{"availableNow": True}`` processes
-    what is there and stops.  ``files_per_folder`` bounds how many files a
-    micro-batch writes into each raw and curated folder (see
-    ``lakewatch.sources.sinks.cluster_by_folder``); None lets every task
-    write its own file.
+    what is there and stops.
     """
     enriched = enrich(records, rules, keep=())
     queries = []
     for zone in zones:
         if zone == "raw":
-            queries.append(write_raw(to_raw(enriched), lake.raw, lake.checkpoint("raw"), trigger,
-                                     files_per_folder=files_per_folder))
+            queries.append(write_raw(to_raw(enriched), lake.raw, lake.checkpoint("raw"), trigger))
         elif zone == "curated":
             queries.append(write_curated(to_curated(enriched), lake.curated, lake.checkpoint("curated"),
-                                         trigger, files_per_folder=files_per_folder))
+                                         trigger))
         elif zone == "consumption":
             windows = closed_windows(to_curated(enriched), duration, lateness)
             queries.append(write_consumption(windows, lake.consumption, lake.checkpoint("consumption"),

@@ -21,30 +21,44 @@ def version_path(table: str, batch_id: int) -> str:
     return f"{table}/{_PREFIX}{batch_id:020d}"
 
 
-def write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    df.coalesce(1).write.mode("overwrite").parquet(version_path(table, batch_id))
+def _fs(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+class VersionWriter:
+    """Writes the versions of one table and removes those of its own that readers no longer need.
+
+    The last ``keep`` versions stay, for readers that have just opened them and
+    for the replay of a batch.  Versions of an earlier run are never removed.
+    """
+
+    def __init__(self, table: str, keep: int = 3) -> None:
+        self._table, self._keep, self._own = table, keep, []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        path = version_path(self._table, batch_id)
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        if path not in self._own:
+            self._own.append(path)
+        while len(self._own) > self._keep:
+            old, fs = _fs(df.sparkSession, self._own.pop(0))
+            fs.delete(old, True)
 
 
 def latest_version(spark: SparkSession, table: str, before: Optional[int] = None) -> Optional[str]:
-    """Path of the newest complete version (older than ``before`` when given), or None."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(_PREFIX)):
-            continue
-        batch = int(name[len(_PREFIX):])
-        if before is not None and batch >= before:
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or batch > best[0]:
-            best = (batch, status.getPath().toString())
-    return None if best is None else best[1]
+    """Path of the newest complete version (older than ``before`` when given), or None.
+
+    Versions are tried from the newest down, so only an unfinished one costs a second look.
+    """
+    root, fs = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    batches = sorted((int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX)), reverse=True)
+    for batch in batches:
+        path = version_path(table, batch)
+        if (before is None or batch < before) and fs.exists(_fs(spark, f"{path}/_SUCCESS")[0]):
+            return path
+    return None
 
 
 def read_latest(spark: SparkSession, table: str, schema: T.StructType,

@@ -43,12 +43,14 @@ def latest_readings_table(records: DataFrame, rules: RuleSet, table: str, checkp
     known = rules.with_rule(decode_records(records, ()), "sensor").filter(RuleSet.known())
     running = known.groupBy("sensor").agg(F.min(latest_key()).alias("_best"))
 
+    versions = snapshots.VersionWriter(table)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.select("sensor", *[F.col("_best").getField(c).alias(c) for c in WIRE if c != "sensor"])
         previous = snapshots.read_latest(spark, table, LATEST_SCHEMA, before=batch_id)
         merged = _newest_per_sensor(previous.unionByName(changed)).select(*WIRE)
-        snapshots.write_version(merged, table, batch_id)
+        versions.write(merged, batch_id)
 
     return (running.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(upsert).start())
@@ -60,8 +62,10 @@ def reject_totals_table(records: DataFrame, rules: RuleSet, table: str, checkpoi
     marked = mark_corrupt(decode_records(records, ()), rules).filter(F.col("reason").isNotNull())
     totals = marked.groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
+    versions = snapshots.VersionWriter(table)
+
     def replace(batch: DataFrame, batch_id: int) -> None:
-        snapshots.write_version(batch, table, batch_id)
+        versions.write(batch, batch_id)
 
     return (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(replace).start())
@@ -78,8 +82,13 @@ def drop_redeliveries_stream(curated_rows: DataFrame, lateness: str = "2 minutes
 
 def deduplicated_curated(records: DataFrame, rules: RuleSet, path: str, checkpoint: str,
                          trigger: Optional[dict] = None, lateness: str = "2 minutes") -> StreamingQuery:
-    """Append deduplicated curated rows to a Parquet folder partitioned like the curated zone."""
+    """Append deduplicated curated rows to a Parquet folder partitioned like the curated zone.
+
+    State is kept by key, so each state task holds rows of every folder; rows
+    are brought together by folder and hour before they are written.
+    """
     rows = drop_redeliveries_stream(to_curated(enrich(records, rules, keep=())), lateness)
+    rows = rows.repartition(*CURATED_PARTITIONS, F.hour("event_time"))
     return (rows.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).partitionBy(*CURATED_PARTITIONS)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start(path))

@@ -8,15 +8,17 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lakewatch.operators import maintenance
-from lakewatch.plans import tables
+from lakewatch.plans import lake_jobs, tables
 from lakewatch.rules import Rule, RuleSet
 from lakewatch.schemas import CURATED_COLUMNS, CURATED_PARTITIONS
 from lakewatch.sources.lake import read_curated
 from lakewatch.sources.sinks import write_curated_batch
+from lakewatch.sources.versions import write_version
 
 
-def data_files(folder):
-    return sum(1 for _, _, files in os.walk(folder) for f in files if f.endswith(".parquet"))
+def data_files(spark, zone):
+    """Files that a reader of the zone opens."""
+    return len(read_curated(spark, zone).inputFiles())
 
 
 def multiset(df):
@@ -43,9 +45,9 @@ def test_compaction_keeps_rows_and_shrinks_files(spark, tiny):
     zone = tempfile.mkdtemp(prefix="compact-") + "/curated"
     lake = tables.lake(spark, tiny)
     lake.repartition(16).write.partitionBy(*CURATED_PARTITIONS).parquet(zone)
-    before = data_files(zone)
+    before = data_files(spark, zone)
     maintenance.compact_zone(spark, zone)
-    assert data_files(zone) < before
+    assert data_files(spark, zone) < before
     assert multiset(read_curated(spark, zone)) == multiset(lake)
 
 
@@ -62,3 +64,31 @@ def test_reflag_rewrites_only_changed_partitions(spark, tiny):
     assert temps.filter(F.col("is_anomaly") != (F.col("value") > 30)).count() == 0
     assert multiset(after.filter("sensor_type = 'humidity'")) == humidity_before
     assert after.count() == tables.lake(spark, tiny).count()
+
+
+def test_unpublished_version_is_invisible_and_null_flags_are_recomputed(spark, tiny):
+    zone = tempfile.mkdtemp(prefix="publish-") + "/curated"
+    lake = tables.lake(spark, tiny).withColumn("is_anomaly", F.when(F.col("source") != "api", F.col("is_anomaly")))
+    write_curated_batch(lake, zone)
+    before = multiset(read_curated(spark, zone))
+    write_version(read_curated(spark, zone).withColumn("value", F.lit(0.0)), zone, CURATED_PARTITIONS)
+    assert multiset(read_curated(spark, zone)) == before  # as after a job that died before it published
+    assert maintenance.reflag_zone(spark, zone, RuleSet()) > 0
+    after = read_curated(spark, zone)
+    assert after.count() == len(before) and after.filter("is_anomaly IS NULL").count() == 0
+    assert maintenance.reflag_zone(spark, zone, RuleSet()) == 0
+
+
+def test_zone_is_built_once_whatever_an_earlier_job_left(spark, tiny):
+    zone = tables.curated_zone(spark, tiny)
+    assert tables.curated_zone(spark, tiny) == zone
+    assert len(os.listdir(os.path.dirname(zone.removeprefix("file:")))) >= 1
+    assert not [f for f in os.listdir(os.path.dirname(zone.removeprefix("file:"))) if "draft" in f]
+
+
+def test_sql_over_an_existing_zone(spark, tiny):
+    zone = tempfile.mkdtemp(prefix="sql-") + "/curated"
+    write_curated_batch(tables.lake(spark, tiny).filter("sensor_type = 'humidity'"), zone)
+    got = lake_jobs.lake_sql(spark, tiny, "SELECT sensor_type, count(*) AS n FROM curated WHERE value > :low GROUP BY 1", {"low": 0}, zone)
+    assert [tuple(r) for r in got.collect()] == [("humidity", tables.lake(spark, tiny).filter("sensor_type = 'humidity'").count())]
+    assert {r.sensor_type for r in lake_jobs.lake_sql(spark, tiny).collect()} == {"temperature"}

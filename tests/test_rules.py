@@ -50,3 +50,13 @@ def test_rules_from_table_match_defaults(spark, tiny):
 def test_duplicate_kinds_are_rejected():
     with pytest.raises(ValueError):
         RuleSet([DEFAULT_RULES[0], DEFAULT_RULES[0]])
+
+
+def test_duplicate_kinds_are_rejected_in_a_large_table_too(spark):
+    table = big_rule_table(spark)
+    with pytest.raises(ValueError):
+        RuleSet.from_table(table.union(table.filter("sensor = 'humidity'")))
+
+
+def test_a_rule_can_be_looked_up_in_a_large_table(spark):
+    assert RuleSet.from_table(big_rule_table(spark)).get("humidity") == RuleSet().get("humidity")
