@@ -20,6 +20,7 @@ longer ones are counted where their words are, grouped by leading bytes.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from math import ceil
@@ -29,14 +30,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewatch.llm.storage import stored
+from lakewatch.llm.storage import stored, written
 
 # A word starts after, and ends with, a blank; a document ends with a word of its own.
 GAP, END = 0x20, b"\n"
 WORD_START = 1 << 16
 # Words are grouped by this many leading bytes, and by more where a group would exceed GROUP_WORDS.
 HEAD_BYTES, GROUP_WORDS = 3, 2_000_000
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 32_000_000
 # Languages with a trie of their own, by number of training documents; all others share one more.
 OWN_LANGUAGES = 7
 TEXTS_AT_ONCE = 512
@@ -252,19 +253,20 @@ def _score_group(model):
 def _sum_documents(prior: np.ndarray):
     """Each document's sums; a block's word scores come before its documents."""
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, place, scores = None, {}, []
+        block, place, scores = None, {}, array("d")
         for rows in _parts(batches):
             ids, sums = [], []
             columns = (rows.column(c).to_pylist() for c in ("block", "word", "n", "base", "score", "text"))
             for i, (b, word, n, base, score, text) in enumerate(zip(*columns)):
                 if b != block:
-                    block, place, scores = b, {}, []
+                    block, place, scores = b, {}, array("d")
                 if word is not None:
-                    place[word] = len(place)
-                    scores.append((n > 0, base, *score))
+                    if word not in place:  # a word comes once for each language of the block that has it
+                        place[word] = len(place)
+                        scores.extend((n > 0, base, *score))
                     continue
-                if isinstance(scores, list):
-                    scores = np.array(scores, np.float64)
+                if isinstance(scores, array):
+                    scores = np.frombuffer(scores).reshape(len(place), -1)
                 words = tokens(text)
                 known, base, *parts = scores[[place[w] for w in words]].sum(0)
                 parts = np.array(parts) + prior
@@ -316,10 +318,11 @@ def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CH
     prior = np.full(len(main) + 1, 0.5)
     for r in size:
         prior[r["part"]] += r["count"]
-    held = stored(texts.repartition("block").sortWithinPartitions("block")
-                  .mapInArrow(_count_block, "block int, part int, word binary, n long"))
-    words = stored(held.groupBy("word").agg(
-        F.sum("n").alias("n"), F.array(*(F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)) for i in range(len(prior)))).alias("by_part")))
+    held = written(texts.repartition("block").sortWithinPartitions("block")
+                   .mapInArrow(_count_block, "block int, part int, word binary, n long"), "language_model")
+    words = written(held.groupBy("word").agg(
+        F.sum("n").alias("n"), F.array(*(F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)) for i in range(len(prior)))).alias("by_part")),
+        "language_model")
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
     grams = (words.filter("n > 0").mapInArrow(_count_short, "part int, gram int, n long").groupBy("part", "gram")
              .agg(F.sum("n").alias("n")).toArrow())
@@ -335,7 +338,7 @@ def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CH
     base = F.log10((F.col("n") + 0.1) / F.lit(train_tokens + 0.1 * (distinct + 1)))
     if not train_tokens:
         base = F.lit(0.0)
-    answers = held.select("block", "word").distinct().join(scored.withColumn("base", base), "word")
+    answers = held.select("block", "word").join(scored.withColumn("base", base), "word")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     together = answers.unionByName(texts.drop("part"), allowMissingColumns=True)
     return (together.repartition("block").sortWithinPartitions("block", F.col("word").isNull())
