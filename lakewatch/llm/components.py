@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lakewatch.llm.storage import stored
 
+# Small leftovers are worked on by one task for each so many edges.
+ROWS_PER_TASK = 250_000
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node of the edges (a, b).
@@ -22,12 +25,16 @@ def components(edges: DataFrame) -> DataFrame:
         return both_ways(df).groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("to"))
 
     edges = stored(edges.select("a", "b").filter("a <> b").distinct())
+    n = edges.count()
     roots = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("root", F.col("node"))
-    while edges.count():
-        moved = stored(step(edges))
+    while n:
+        tasks = 1 + n // ROWS_PER_TASK  # what is left soon fits few tasks
+        edges = edges.coalesce(tasks)
+        moved = stored(step(edges).coalesce(tasks))
         roots = stored(roots.join(moved.withColumnRenamed("node", "root"), "root", "left")
                        .select("node", F.coalesce("to", "root").alias("root")))
         ends = (edges.join(moved.select(F.col("node").alias("a"), F.col("to").alias("to_a")), "a")
                 .join(moved.select(F.col("node").alias("b"), F.col("to").alias("to_b")), "b"))
-        edges = stored(ends.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).filter("a <> b").distinct())
+        edges = stored(ends.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).filter("a <> b").distinct().coalesce(tasks))
+        n = edges.count()
     return roots

@@ -28,14 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from lakewatch.llm.components import components
+from lakewatch.llm.components import ROWS_PER_TASK, components
 from lakewatch.llm.storage import stored, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 # Rounds in which a bucket's members meet one leader; what is still open then is compared in full.
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 4
 TEXTS_AT_ONCE = 512
 _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -182,8 +182,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                 apart = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
                 able = stored(shared_weight(apart).filter(F.col("shared") >= SIMILARITY * F.col("weight")))
                 placed = stored(placed.join(able.select("doc_id"), "doc_id", "left_semi"))
-            if not placed.count():
+            n = placed.count()
+            if not n:
                 break
+            placed = placed.coalesce(1 + n // ROWS_PER_TASK)
             members = placed.select("doc_id", "bucket")
         other = placed.select("bucket", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
         if turn < LEADER_ROUNDS:
