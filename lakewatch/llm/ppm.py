@@ -1,28 +1,29 @@
 """Score texts with a language model: prediction by partial matching over bytes.
 
-The model is a trie of byte contexts counted over the training documents.  A
-byte is predicted from the word so far; if that context never had the byte,
-the model escapes to the last two bytes, then one, then none, each time
-leaving out the bytes that the longer context would have predicted.  How
-likely an escape is depends on the context's counts and is estimated from the
-corpus, by holding out each occurrence in turn.
-
-Each of the corpus's main languages has a trie of its own.  A document's
+A byte is predicted from the ``ORDER`` bytes before it, blanks between words
+included.  If that context never had the byte, the model escapes to a context
+one byte shorter, and so on down to none, each time leaving out the bytes that
+the longer context would have predicted.  How likely an escape is depends on
+the context's counts and is estimated from the corpus, by holding out each
+occurrence in turn.
+
+Each of the corpus's main languages has counts of its own.  A document's
 probability is the mixture of its probabilities under all of them, so its own
 language label plays no part in its score.
 
-Contexts stop at word boundaries, so a word costs the same wherever it stands.
-That lets the corpus meet the model as words: every distinct word is counted
-once, scored once, and its score goes back to the blocks of documents that
-hold it.  Contexts of up to two bytes are one table bounded by the alphabet;
-longer ones are counted where their words are, grouped by leading bytes.
+A gram is a context and its next byte, as one number.  Grams are counted in
+blocks of documents and added up.  Each order's probabilities follow from the
+order below by a join on the gram without its first byte; a context has at
+most 256 next bytes, and a gram at most 256 longer ones, so no key is large.
+Every distinct gram is scored once, and its score goes back to the blocks that
+hold it.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -30,273 +31,234 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakewatch.llm.storage import stored, written
+from lakewatch.llm.storage import written
 
-# A word starts after, and ends with, a blank; a document ends with a word of its own.
-GAP, END = 0x20, b"\n"
-WORD_START = 1 << 16
-# Words are grouped by this many leading bytes, and by more where a group would exceed GROUP_WORDS.
-HEAD_BYTES, GROUP_WORDS = 3, 2_000_000
+# Bytes of context; a gram and the number of its text in a batch fit 64 bits.
+ORDER = 5
+# Ends a text, and stands before its first byte; words hold no line ends.
+END = b"\n"
 BLOCK_CHARS = 32_000_000
-# Languages with a trie of their own, by number of training documents; all others share one more.
+# Languages with counts of their own, by number of training documents; all others share one more.
 OWN_LANGUAGES = 7
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE, TEXT_BITS = 512, 9
+# Grams that a block gathers before it adds up equal ones.
+GRAMS_AT_ONCE = 4_000_000
+GRAM, WORD, DOCUMENT = range(3)
 
 
 def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def _blend(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Rows of byte counts as probabilities, escaping to the shorter context's for bytes never seen."""
-    total, distinct = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-    rest = np.where(counts > 0, 0.0, shorter)
-    left = rest.sum(1, keepdims=True)
-    escape = np.where(left > 0, distinct / (total + distinct), 0.0)
-    return np.where(counts > 0, counts / total * (1 - escape), escape * rest / np.where(left > 0, left, 1.0))
+def grams(texts: list[list[bytes]]) -> np.ndarray:
+    """Every gram of the tokenised texts, words one blank apart, followed by the number of its text in the last ``TEXT_BITS``; sorted."""
+    plain = [b" ".join(words[:-1]) + END for words in texts]
+    start = END * ORDER
+    flat = start + start.join(plain) + bytes(8)
+    size = np.array([len(p) for p in plain])
+    row = np.repeat(np.arange(len(plain)), size)
+    at = np.arange(len(row)) + row * ORDER
+    eight = np.ndarray(len(flat) - 8, ">u8", flat, strides=(1,)).astype(np.uint64)  # the eight bytes from each place on
+    gram = (eight[at] >> np.uint64(56 - 8 * ORDER)).astype(np.int64)
+    return np.sort(gram << TEXT_BITS | row)
 
 
-class ShortContexts:
-    """Byte probabilities after up to two bytes, from counts of (context, next byte).
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with the sums of their rows of counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts[order], first, axis=0)
 
-    A context is its two bytes; bit 16 marks the first two bytes of a word,
-    which escape to the same two bytes anywhere.
-    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        context, byte = grams >> 8, grams & 255
-        self.contexts, row = np.unique(context, return_inverse=True)
-        seen = np.zeros((len(self.contexts), 256))
-        np.add.at(seen, (row, byte), counts)
-        anywhere = int(np.searchsorted(self.contexts, WORD_START))
-        singles = np.zeros((256, 256))
-        np.add.at(singles, self.contexts[:anywhere] & 255, seen[:anywhere])
-        none = np.full((1, 256), 1 / 256)
-        if anywhere:
-            none = _blend(singles.sum(0, keepdims=True), none)
-        self.after_one = np.repeat(none, 256, axis=0)
-        used = singles.sum(1) > 0
-        self.after_one[used] = _blend(singles[used], self.after_one[used])
-        self.after_two = np.zeros((0, 256))
-        self.after_two = _blend(seen[:anywhere], self.after_one[self.contexts[:anywhere] & 255])
-        starts = self.contexts[anywhere:] - WORD_START
-        self.after_two = np.concatenate([self.after_two, _blend(seen[anywhere:], self.after_two[np.searchsorted(self.contexts[:anywhere], starts)])])
-
-    def of(self, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        p = self.after_one[context & 255, byte]
-        for known in (context & 0xFFFF, context) if len(self.contexts) else ():
-            at = np.minimum(np.searchsorted(self.contexts, known), len(self.contexts) - 1)
-            p = np.where(self.contexts[at] == known, self.after_two[at, byte], p)
-        return p
-
-
-def short_grams(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every (context, next byte) inside the words, as one number, with its count."""
-    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    last, after = text[:-1], text[1:]
-    weight = counts[np.cumsum(last == GAP) - 1]
-    before = np.where(last == GAP, GAP, np.append(GAP, text[:-2]))
-    gram = before << 16 | last << 8 | after
-    third = np.flatnonzero((np.append(GAP, before[:-1]) == GAP) & (before != GAP) & (last != GAP))
-    gram = np.append(gram, gram[third] | WORD_START << 8)
-    names, row = np.unique(gram, return_inverse=True)
-    return names, np.bincount(row, weights=np.append(weight, weight[third]))
-
-
-class Level:
-    """One depth of the trie below a group's sorted words: its nodes' counts, and the next byte of each word."""
-
-    def __init__(self, depth: int, active: np.ndarray, node: np.ndarray, byte: np.ndarray, context: np.ndarray, counts: np.ndarray) -> None:
-        self.depth, self.active, self.byte, self.context = depth, active, byte, context
-        # Sorted words with one prefix are neighbours, and so are those that go on with one byte.
-        new_node = np.append(True, node[1:] != node[:-1])
-        fresh = new_node | np.append(True, byte[1:] != byte[:-1])
-        self.first, self.child = np.flatnonzero(fresh), np.cumsum(fresh) - 1
-        self.parent = (np.cumsum(new_node) - 1)[fresh]
-        self.times = np.bincount(self.child, weights=counts[active])
-        self.total = np.bincount(self.parent, weights=self.times)
-        self.distinct = np.bincount(self.parent, weights=self.times > 0)
-
-
-def levels(words: list[bytes], counts: np.ndarray, head: int) -> Iterator[Level]:
-    """Walk down a group's trie; levels above ``head`` have no counts of their own to offer."""
-    flat = np.frombuffer(b"  " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    size = np.array([len(w) for w in words]) + 1  # with the blank that ends it
-    start = np.append(0, np.cumsum(size)[:-1]) + 2
-    active, node = np.arange(len(words)), np.zeros(len(words), np.int64)
-    for depth in range(int(size.max())):
-        going = size[active] > depth
-        active, node = active[going], node[going]
-        at = start[active] + depth
-        before = flat[at - 2] if depth > 1 else np.full(len(at), GAP)
-        context = before << 8 | flat[at - 1] | (WORD_START if depth == 2 else 0)
-        level = Level(depth, active, node, flat[at], context, counts)
-        yield level
-        node = level.child
-
-
-def _escape_class(depth: int, total: np.ndarray, distinct: np.ndarray) -> np.ndarray:
-    """Contexts that escape alike: by depth, occurrences and distinct next bytes, the larger ones in powers of two."""
-    scale = lambda x, most: np.minimum(np.where(x < 4, x, 2 + np.log2(np.maximum(x, 1)).astype(np.int64)), most).astype(np.int64)
-    return (min(depth, 12) * 24 + scale(total, 23)) * 8 + scale(distinct, 7)
+def _lists(rows: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """A matrix as a column of lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel(), kind))
 
 
-ESCAPE_CLASSES = 13 * 24 * 8
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, width)
 
 
-def escape_counts(words: list[bytes], counts: np.ndarray, head: int) -> np.ndarray:
-    """Per class of contexts, how often the next byte was known and how often new, each occurrence held out in turn."""
-    found = np.zeros((ESCAPE_CLASSES, 2))
-    for level in levels(words, counts, head):
-        if level.depth < head:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """Block, kind and rows of slices that have one of each, with few texts at once."""
+    for batch in batches:
+        block, kind = (batch.column(c).to_numpy() for c in ("block", "kind"))
+        edges = np.flatnonzero((block[1:] != block[:-1]) | (kind[1:] != kind[:-1])) + 1
+        for a, b in pairwise([0, *edges.tolist(), len(block)]):
+            step = TEXTS_AT_ONCE if b > a and kind[a] == DOCUMENT else max(1, b - a)
+            for at in range(a, b, step):
+                yield int(block[a]), int(kind[a]), batch.slice(at, min(step, b - at))
+
+
+def _count_blocks(parts: int):
+    """Distinct words and grams of each block, with their counts in its training documents; a block's rows follow each other."""
+    def out(block: int, words: Counter, found: list) -> Iterator[pa.RecordBatch]:
+        def batch(kind: int, word: pa.Array, gram: pa.Array, n: pa.Array, by_part: pa.Array) -> pa.RecordBatch:
+            rows = len(word)
+            return pa.record_batch([pa.array(np.full(rows, block, np.int32)), pa.array(np.full(rows, kind, np.int32)), word, gram, n, by_part],
+                                   ["block", "kind", "word", "gram", "n", "by_part"])
+
+        counts = pa.list_(pa.int64())
+        yield batch(WORD, pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(list(words.values()), pa.int64()),
+                    pa.nulls(len(words), counts))
+        gram, n = _add_up(*map(np.concatenate, zip(*found)))
+        yield batch(GRAM, pa.nulls(len(gram), pa.binary()), pa.array(gram), pa.nulls(len(gram), pa.int64()), _lists(n, pa.int64()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, words, found = None, Counter(), []
+        for block, _, rows in _runs(batches):
+            if block != last:
+                if found:
+                    yield from out(last, words, found)
+                last, words, found = block, Counter(), []
+            texts = [tokens(t) for t in rows.column("text").to_pylist()]
+            part, trains = rows.column("part").to_numpy(), rows.column("trains").to_numpy(zero_copy_only=False)
+            for text, counted in zip(texts, trains):
+                words.update(text if counted else dict.fromkeys(text, 0))
+            key = grams(texts)
+            gram, text = key >> TEXT_BITS, key & TEXTS_AT_ONCE - 1
+            new = np.append(True, gram[1:] != gram[:-1])
+            place = np.cumsum(new) - 1
+            n = np.bincount(place * parts + part[text], weights=trains[text], minlength=(place[-1] + 1) * parts)
+            found.append((gram[new], n.astype(np.int64).reshape(-1, parts)))
+            if len(found) > 1 and sum(len(g) for g, _ in found) > max(GRAMS_AT_ONCE, 2 * len(found[0][0])):
+                found = [_add_up(*map(np.concatenate, zip(*found)))]
+        if found:
+            yield from out(last, words, found)
+
+    return count
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, sorted by order and gram, cut only between contexts."""
+    held = None
+    for batch in batches:
+        if held is not None:
+            batch = pa.concat_batches([held, batch])
+        if not batch.num_rows:
             continue
-        once = np.bincount(level.parent, weights=level.times == 1)
-        more = level.total > 1
-        total, distinct, once = level.total[more], level.distinct[more], once[more]
-        np.add.at(found[:, 0], _escape_class(level.depth, total - 1, distinct), total - once)
-        np.add.at(found[:, 1], _escape_class(level.depth, total - 1, np.maximum(distinct - 1, 1)), once)
-    return found
-
-
-def score_words(words: list[bytes], counts: np.ndarray, head: int, short: ShortContexts, escapes: np.ndarray) -> np.ndarray:
-    """log10 probability of each of a group's distinct words.
+        order, context = batch.column("order").to_numpy(), batch.column("gram").to_numpy() >> 8
+        edges = np.flatnonzero((context[1:] != context[:-1]) | (order[1:] != order[:-1])) + 1
+        cut = int(edges[-1]) if len(edges) else 0
+        if cut:
+            yield batch.slice(0, cut)
+        held = batch.slice(cut)
+    if held is not None:
+        yield held
+
+
+def _context_sums(batch: pa.RecordBatch):
+    """A function that adds up a matrix over each row's context."""
+    order, context = batch.column("order").to_numpy(), batch.column("gram").to_numpy() >> 8
+    new = np.append(True, (context[1:] != context[:-1]) | (order[1:] != order[:-1]))
+    first, place = np.flatnonzero(new), np.cumsum(new) - 1
+    return lambda rows: np.add.reduceat(rows, first, axis=0)[place]
+
+
+def _escape_class(order: np.ndarray, total: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """Contexts that escape alike: by order, occurrences and distinct next bytes, the larger ones in powers of two."""
+    scale = lambda x, most: np.minimum(np.where(x < 4, x, 2 + np.log2(np.maximum(x, 1)).astype(np.int64)), most).astype(np.int64)
+    return (order * 24 + scale(total, 23)) * 8 + scale(distinct, 7)
 
-    ``words`` are sorted, share their first ``head`` bytes (or are shorter)
-    and are all the words that do, with their training counts, which may be 0.
-    """
-    score = np.zeros(len(words))
-    for level in levels(words, counts, head):
-        p = short.of(level.context, level.byte)
-        if level.depth >= head:
-            shorter, seen, parent = p[level.first], level.times > 0, level.parent
-            left = np.maximum(1 - np.bincount(parent, weights=np.where(seen, shorter, 0.0)), 1e-9)
-            escape = escapes[_escape_class(level.depth, level.total, level.distinct)]
-            longer = np.where(seen, level.times / np.maximum(level.total[parent], 1) * (1 - escape[parent]),
-                              escape[parent] * shorter / left[parent])
-            p = np.where(level.total[parent] > 0, longer, shorter)[level.child]
-        score[level.active] += np.log10(np.maximum(p, 1e-300))
-    return score
-
-
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(at, TEXTS_AT_ONCE)
 
+ESCAPE_CLASSES = (ORDER + 1) * 24 * 8
 
-def _count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words of each block and language with their count in its training documents; a block's rows follow each other."""
-    def out() -> Iterator[pa.RecordBatch]:
-        for part, count in seen.items():
-            yield pa.record_batch([pa.array([block] * len(count), pa.int32()), pa.array([part] * len(count), pa.int32()),
-                                   pa.array(list(count), pa.binary()), pa.array(list(count.values()), pa.int64())], ["block", "part", "word", "n"])
 
-    block, seen = None, {}
-    for rows in _parts(batches):
-        for b, part, trains, text in zip(*(rows.column(c).to_pylist() for c in ("block", "part", "trains", "text"))):
-            if b != block:
-                yield from out()
-                block, seen = b, {}
-            count = seen.setdefault(part, Counter())
-            count.update(tokens(text) if trains else dict.fromkeys(tokens(text), 0))
-    yield from out()
+def _count_escapes(parts: int):
+    """Per class of contexts, how often the next byte was known and how often new, each occurrence held out in turn."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((2, ESCAPE_CLASSES))
+        for batch in _whole_contexts(batches):
+            n = _matrix(batch.column("by_part"), parts)
+            sums = _context_sums(batch)
+            total, once = sums(n), n == 1
+            left = np.maximum(sums((n > 0).astype(np.int64)) - once, 1)
+            of = _escape_class(batch.column("order").to_numpy()[:, None], np.maximum(total - 1, 0), left)
+            for new in (0, 1):
+                rows = (n > 0) & (total > 1) & (once == new)
+                found[new] += np.bincount(of[rows], weights=n[rows], minlength=ESCAPE_CLASSES)
+        used = np.flatnonzero(found.sum(0))
+        yield pa.record_batch([pa.array(used, pa.int32()), *(pa.array(f[used].astype(np.int64)) for f in found)], ["class", "known", "new"])
+
+    return count
+
+
+def _blend(parts: int, escapes: np.ndarray):
+    """Probabilities of one order's grams from their counts and the probabilities after one byte less."""
+    def blend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_contexts(batches):
+            n, shorter = _matrix(batch.column("by_part"), parts), _matrix(batch.column("shorter"), parts)
+            sums = _context_sums(batch)
+            total, distinct = sums(n), sums((n > 0).astype(np.int64))
+            left = np.maximum(1 - sums(np.where(n > 0, shorter, 0.0)), 1e-12)
+            escape = np.where(distinct < 256, escapes[_escape_class(batch.column("order").to_numpy()[:, None], total, distinct)], 0.0)
+            p = np.where(n > 0, n / np.maximum(total, 1) * (1 - escape), escape * shorter / left)
+            yield pa.record_batch([batch.column("gram"), _lists(np.where(total > 0, p, shorter), pa.float64())], ["gram", "p"])
+
+    return blend
+
+
+def gram_probabilities(counts: DataFrame, parts: int) -> DataFrame:
+    """``gram`` and ``p``, its probability after its context in each part, from ``by_part``: how often each part has it, 0 included."""
+    added = F.array(*(F.sum(F.col("by_part")[i]) for i in range(parts))).alias("by_part")
+    mask = F.element_at(F.array(*(F.lit((1 << 8 * k + 8) - 1).cast("long") for k in range(ORDER + 1))), F.col("order") + 1)
+    levels = written(counts.groupBy("gram").agg(added)
+                     .select(F.explode(F.array(*map(F.lit, range(ORDER + 1)))).alias("order"), "gram", "by_part")
+                     .groupBy("order", F.col("gram").bitwiseAND(mask).alias("gram")).agg(added), "language_model")
+    context = F.shiftright("gram", 8)
+    classes = (levels.repartition("order", context).sortWithinPartitions("order", "gram")
+               .mapInArrow(_count_escapes(parts), "class int, known long, new long").groupBy("class")
+               .agg(F.sum("known").alias("known"), F.sum("new").alias("new")).toArrow())
+    escapes = np.full(ESCAPE_CLASSES, 0.5)
+    known, new = classes.column("known").to_numpy(), classes.column("new").to_numpy()
+    escapes[classes.column("class").to_numpy()] = (new + 0.5) / (known + new + 1.0)
+    found = None
+    for order in range(ORDER + 1):
+        level = levels.filter(F.col("order") == order)
+        if found is None:
+            level = level.withColumn("shorter", F.array_repeat(F.lit(1 / 256), parts))
+        else:
+            shorter = found.select(F.col("gram").alias("end"), F.col("p").alias("shorter"))
+            level = level.join(shorter, F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1).cast("long")) == F.col("end")).drop("end")
+        found = level.repartition(context).sortWithinPartitions("gram").mapInArrow(_blend(parts, escapes), "gram long, p array<double>")
+    return found
 
 
-def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, counts = batch.column("word").to_pylist(), np.array(batch.column("by_part").to_pylist())
-        for part, n in enumerate(counts.T):
-            used = np.flatnonzero(n)
-            if len(used):
-                names, weight = short_grams([words[i] for i in used], n[used])
-                yield pa.record_batch([pa.array(np.full(len(names), part), pa.int32()), pa.array(names, pa.int32()), pa.array(weight.astype(np.int64))],
-                                      ["part", "gram", "n"])
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray, int]]:
-    """Words, counts per language and head length of each group; its rows follow each other."""
-    head, words, counts = None, [], []
-    for batch in batches:
-        for start, size, word, n in zip(*(batch.column(c).to_pylist() for c in ("head", "head_bytes", "word", "by_part"))):
-            if (start, size) != head:
-                if words:
-                    yield words, np.array(counts), head[1]
-                head, words, counts = (start, size), [], []
-            words.append(word)
-            counts.append(n)
-    if words:
-        yield words, np.array(counts), head[1]
-
-
-def _count_escapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = np.zeros((ESCAPE_CLASSES, 2))
-    for words, counts, head in _groups(batches):
-        for n in counts.T:
-            used = np.flatnonzero(n)
-            if len(used):
-                found += escape_counts([words[i] for i in used], n[used], head)
-    used = np.flatnonzero(found.sum(1))
-    yield pa.record_batch([pa.array(used, pa.int32()), *(pa.array(found[used, i].astype(np.int64)) for i in (0, 1))], ["class", "known", "new"])
-
-
-def _score_group(model):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shorts, escapes = model.value
-        for words, counts, head in _groups(batches):
-            found = np.stack([score_words(words, n, head, short, escapes) for n, short in zip(counts.T, shorts)], axis=1)
-            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(counts.sum(1), pa.int64()), pa.array(list(found), pa.list_(pa.float64()))],
-                                  ["word", "n", "score"])
-
-    return score
-
-
-def _sum_documents(prior: np.ndarray):
-    """Each document's sums; a block's word scores come before its documents."""
+def _sum_documents(prior: np.ndarray, train_tokens: int, distinct: int):
+    """Each document's sums; a block's grams and words come before its documents."""
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, place, scores = None, {}, array("d")
-        for rows in _parts(batches):
-            ids, sums = [], []
-            columns = (rows.column(c).to_pylist() for c in ("block", "word", "n", "base", "score", "text"))
-            for i, (b, word, n, base, score, text) in enumerate(zip(*columns)):
-                if b != block:
-                    block, place, scores = b, {}, array("d")
-                if word is not None:
-                    if word not in place:  # a word comes once for each language of the block that has it
-                        place[word] = len(place)
-                        scores.extend((n > 0, base, *score))
-                    continue
-                if isinstance(scores, array):
-                    scores = np.frombuffer(scores).reshape(len(place), -1)
-                words = tokens(text)
-                known, base, *parts = scores[[place[w] for w in words]].sum(0)
-                parts = np.array(parts) + prior
-                best = parts.max()
-                ids.append(i)
-                sums.append((len(words), int(known), base, best + np.log10((10.0 ** (parts - best)).sum())))
-            if sums:
-                where = pa.array(ids)
-                yield pa.record_batch([rows.column("doc_id").take(where), rows.column("trains").take(where),
-                                       *(pa.array(c, kind) for c, kind in zip(zip(*sums), (pa.int64(), pa.int64(), pa.float64(), pa.float64())))],
-                                      ["doc_id", "trains", "n_tokens", "n_known", "base_score", "score"])
+        last, known, found, scores = None, {}, [], None
+        for block, kind, rows in _runs(batches):
+            if block != last:
+                last, known, found, scores = block, {}, [], None
+            if kind == GRAM:
+                found.append((rows.column("gram").to_numpy(), _matrix(rows.column("score"), len(prior))))
+                continue
+            if kind == WORD:
+                known.update(zip(rows.column("word").to_pylist(), rows.column("n").to_pylist()))
+                continue
+            if scores is None:
+                names, scores = map(np.concatenate, zip(*found))
+                order = np.argsort(names)
+                names, scores, found = names[order], np.ascontiguousarray(scores[order].T), []
+            texts = [tokens(t) for t in rows.column("text").to_pylist()]
+            key = grams(texts)
+            at, text = np.searchsorted(names, key >> TEXT_BITS), key & TEXTS_AT_ONCE - 1
+            parts = np.stack([np.bincount(text, weights=s[at], minlength=len(texts)) for s in scores], axis=1) + prior
+            best = parts.max(1)
+            score = best + np.log10((10.0 ** (parts - best[:, None])).sum(1))
+            times = [np.fromiter(map(known.__getitem__, words), np.int64, len(words)) for words in texts]
+            all_words = np.log10(train_tokens + 0.1 * (distinct + 1))
+            base = [float((np.log10(n + 0.1) - all_words).sum()) if train_tokens else 0.0 for n in times]
+            yield pa.record_batch([rows.column("doc_id"), rows.column("trains"), pa.array([len(n) for n in times], pa.int64()),
+                                   pa.array([int((n > 0).sum()) for n in times], pa.int64()), pa.array(base, pa.float64()), pa.array(score)],
+                                  ["doc_id", "trains", "n_tokens", "n_known", "base_score", "score"])
 
     return total
 
 
-def _heads(words: DataFrame, group_words: int) -> DataFrame:
-    """The words with their group: the leading bytes, more of them where too many words share fewer."""
-    size, grouped = HEAD_BYTES, words.withColumn("head_bytes", F.lit(HEAD_BYTES))
-    while True:
-        head = F.substring("word", F.lit(1), F.col("head_bytes"))
-        large = stored(grouped.filter(F.col("head_bytes") == size).groupBy(head.alias("large")).agg(F.count(F.lit(1)).alias("n"))
-                       .filter((F.col("n") > group_words) & (F.octet_length("large") == size)).select("large"))
-        if not large.count():
-            return grouped.withColumn("head", head)
-        size += 1
-        grouped = (grouped.join(large, F.substring("word", 1, size - 1) == F.col("large"), "left")
-                   .withColumn("head_bytes", F.when(F.col("large").isNotNull(), size).otherwise(F.col("head_bytes"))).drop("large"))
-
-
-def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CHARS, group_words: int = GROUP_WORDS) -> DataFrame:
+def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Score every whole text with a model of the documents for which ``trains`` holds.
 
     Per document: ``doc_id``, ``trains``, ``n_tokens`` (words and one end),
@@ -304,7 +266,6 @@ def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CH
     smoothed word frequencies) and ``score``, both log10 probabilities.  A NULL
     text is its end alone.
     """
-    spark = docs.sparkSession
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, ceil(chars / block_chars))
     trains = F.coalesce(trains, F.lit(False))
@@ -312,35 +273,23 @@ def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CH
     main = [r.lang for r in docs.filter(trains & lang.isNotNull()).groupBy(lang.alias("lang")).count()
             .orderBy(F.desc("count"), "lang").limit(OWN_LANGUAGES).collect()]
     part = F.coalesce(*(F.when(lang == name, i) for i, name in enumerate(main)), F.lit(len(main)))
-    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), "doc_id",
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), F.lit(DOCUMENT).alias("kind"), "doc_id",
                         part.alias("part"), trains.alias("trains"), "text")
     size = texts.filter("trains").groupBy("part").count().collect()
     prior = np.full(len(main) + 1, 0.5)
     for r in size:
         prior[r["part"]] += r["count"]
-    held = written(texts.repartition("block").sortWithinPartitions("block")
-                   .mapInArrow(_count_block, "block int, part int, word binary, n long"), "language_model")
-    words = written(held.groupBy("word").agg(
-        F.sum("n").alias("n"), F.array(*(F.sum(F.when(F.col("part") == i, F.col("n")).otherwise(0)) for i in range(len(prior)))).alias("by_part")),
-        "language_model")
+    held = written(texts.repartition("block").sortWithinPartitions("block").mapInArrow(
+        _count_blocks(len(prior)), "block int, kind int, word binary, gram long, n long, by_part array<long>"), "language_model")
+    held_words, held_grams = (held.filter(F.col("kind") == kind) for kind in (WORD, GRAM))
+    words = held_words.groupBy("word").agg(F.sum("n").alias("n"))
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    grams = (words.filter("n > 0").mapInArrow(_count_short, "part int, gram int, n long").groupBy("part", "gram")
-             .agg(F.sum("n").alias("n")).toArrow())
-    of, gram, n = (grams.column(c).to_numpy().astype(np.int64) for c in ("part", "gram", "n"))
-    short = [ShortContexts(gram[of == i], n[of == i]) for i in range(len(prior))]
-    grouped = _heads(words, group_words).repartition("head", "head_bytes").sortWithinPartitions("head", "head_bytes", "word")
-    classes = (grouped.mapInArrow(_count_escapes, "class int, known long, new long").groupBy("class")
-               .agg(F.sum("known").alias("known"), F.sum("new").alias("new")).toArrow())
-    escapes = np.full(ESCAPE_CLASSES, 0.5)
-    known, new = classes.column("known").to_numpy(), classes.column("new").to_numpy()
-    escapes[classes.column("class").to_numpy()] = (new + 0.5) / (known + new + 1.0)
-    scored = grouped.mapInArrow(_score_group(spark.sparkContext.broadcast((short, escapes))), "word binary, n long, score array<double>")
-    base = F.log10((F.col("n") + 0.1) / F.lit(train_tokens + 0.1 * (distinct + 1)))
-    if not train_tokens:
-        base = F.lit(0.0)
-    answers = held.select("block", "word").join(scored.withColumn("base", base), "word")
+    scored = gram_probabilities(held_grams, len(prior)).select("gram", F.transform("p", lambda p: F.log10(p).cast("float")).alias("score"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    together = answers.unionByName(texts.drop("part"), allowMissingColumns=True)
-    return (together.repartition("block").sortWithinPartitions("block", F.col("word").isNull())
-            .mapInArrow(_sum_documents(np.log10(prior / prior.sum())), f"doc_id {id_type}, trains boolean, n_tokens long, n_known long, base_score double, score double")
+    together = (held_grams.select("block", "kind", "gram").join(scored, "gram")
+                .unionByName(held_words.select("block", "kind", "word").join(words, "word"), allowMissingColumns=True)
+                .unionByName(texts.drop("part"), allowMissingColumns=True))
+    return (together.repartition("block").sortWithinPartitions("block", "kind")
+            .mapInArrow(_sum_documents(np.log10(prior / prior.sum()), train_tokens, distinct),
+                        f"doc_id {id_type}, trains boolean, n_tokens long, n_known long, base_score double, score double")
             .withColumn("train_tokens", F.lit(train_tokens).cast("long")))

@@ -137,11 +137,22 @@ def test_distance_is_zero_for_one_shape_and_one_for_disjoint_ones():
     assert divergence.distance(p, np.array([0.0, 0.0, 5.0])) == pytest.approx(1)
 
 
-def test_short_contexts_give_probabilities():
-    words, counts = [b"the", b"then", b"a"], np.array([5.0, 2.0, 3.0])
-    short = ppm.ShortContexts(*(x.astype(np.int64) for x in ppm.short_grams(words, counts)))
-    for context in (0x2020, 0x2000 | ord("t"), ord("t") << 8 | ord("h"), ppm.WORD_START | ord("t") << 8 | ord("h"), ord("q") << 8 | ord("z")):
-        assert short.of(np.full(256, context), np.arange(256)).sum() == pytest.approx(1)
+def test_next_bytes_have_probabilities_after_every_context(spark):
+    # All 256 next bytes of some contexts, few of them ever counted; the second part has no counts at all.
+    seen = {b"the t": {"h": 5, "o": 2}, b"n the": {" ": 3}, b"zzzzz": {}}
+    rows = [(int.from_bytes(context + bytes([byte]), "big"), [after.get(chr(byte), 0), 0]) for context, after in seen.items() for byte in range(256)]
+    got = ppm.gram_probabilities(spark.createDataFrame(rows, "gram long, by_part array<long>"), 2).collect()
+    for context in seen:
+        p = np.array([r.p for r in got if r.gram >> 8 == int.from_bytes(context, "big")])
+        assert p.shape == (256, 2) and p.min() > 0 and p.sum(0) == pytest.approx([1, 1])
+
+
+def test_order_of_words_matters_to_the_model(spark):
+    rng = random.Random(4)
+    cycle = ["ab", "cd", "ef", "gh", "ij", "kl"]
+    texts = [(i, " ".join(cycle * 20)) for i in range(1, 20)] + [(100, " ".join(cycle * 5)), (101, " ".join(rng.sample(cycle * 5, 30)))]
+    score = {r.doc_id: r.score for r in ppm.score_documents(table(spark, texts), F.col("doc_id") < 100).collect()}
+    assert score[100] > score[101] / 5
 
 
 def test_model_knows_unseen_words_from_scrambled_ones(spark):
@@ -150,7 +161,7 @@ def test_model_knows_unseen_words_from_scrambled_ones(spark):
     words = [["".join(rng.choices(parts, k=5)) for _ in range(80)] for _ in range(60)]
     scrambled = [["".join(rng.sample(w, len(w))) for w in text] for text in words[:10]]
     texts = [(i, " ".join(t)) for i, t in enumerate(words)] + [(100 + i, " ".join(t)) for i, t in enumerate(scrambled)] + [(99, None)]
-    got = ppm.score_documents(table(spark, texts), F.col("doc_id").between(10, 99), block_chars=9000, group_words=20).collect()
+    got = ppm.score_documents(table(spark, texts), F.col("doc_id").between(10, 99), block_chars=9000).collect()
     assert len(got) == 71 and all(math.isfinite(r.score) and r.score <= 0 for r in got)
     score = {r.doc_id: r.score for r in got}
     assert all(score[i] > 0.7 * score[100 + i] for i in range(10))  # the same letters cost far more out of order
