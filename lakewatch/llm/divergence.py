@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from lakewatch.llm.storage import stored
 
 COMMON_WORDS = 50
-# Longer words are not counted as candidates for a language's most common ones.
-COMMON_WORD_BYTES = 8
 # Shorter texts are not judged by that histogram.  Word shares of a short text scatter, so the limit
 # for them is MAX_WORD_DISTANCE + WORD_SCATTER / sqrt(words).
 MIN_WORDS, MAX_WORD_DISTANCE, WORD_SCATTER = 50, 0.29, 0.9
@@ -107,7 +105,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
             found = plain_words(text or "")
             count = words.setdefault(lang, Counter())
-            count.update(w for w in found if len(w) <= COMMON_WORD_BYTES)
+            count.update(found)
             count[b""] += len(found)
             classes[lang] = classes.get(lang, 0) + class_counts(text or "")
     for lang, count in words.items():

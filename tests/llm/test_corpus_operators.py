@@ -131,6 +131,11 @@ def test_quality_figures_of_odd_texts(spark, odd_texts):
     assert (empty.n_words, empty.n_repeat_words, empty.diverges) == (0, 0, False)
 
 
+def test_long_words_count_among_the_common_ones(spark):
+    references = divergence.language_references(table(spark, [(1, "однако however notwithstanding однако a"), (2, "notwithstanding однако")]))
+    assert references.first().reference.words[:2] == ["однако".encode(), b"notwithstanding"]
+
+
 def test_distance_is_zero_for_one_shape_and_one_for_disjoint_ones():
     p = np.array([1.0, 3.0, 0.0])
     assert divergence.distance(p, 2 * p) == pytest.approx(0, abs=1e-7)
