@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 import os
 import random
@@ -171,3 +172,11 @@ def test_model_knows_unseen_words_from_scrambled_ones(spark):
     score = {r.doc_id: r.score for r in got}
     assert all(score[i] > 0.7 * score[100 + i] for i in range(10))  # the same letters cost far more out of order
     assert next(r for r in got if r.doc_id == 99).n_tokens == 1
+
+
+def test_no_size_setting_changes_scores(spark):
+    rng = random.Random(6)
+    texts = [(i, " ".join(f"https://{rng.randrange(900)}.example/{rng.randrange(90)}" for _ in range(12))) for i in range(40)]
+    scores = lambda **sizes: {r.doc_id: r.score for r in ppm.score_documents(table(spark, texts), F.col("doc_id") > 5, **sizes).collect()}
+    settings = [name for name, p in inspect.signature(ppm.score_documents).parameters.items() if isinstance(p.default, int)]
+    assert settings and scores(**dict.fromkeys(settings, 400)) == pytest.approx(scores())
