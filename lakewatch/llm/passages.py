@@ -190,7 +190,9 @@ def remove_repeated_passages(docs: DataFrame, bucket_strings: int = BUCKET_STRIN
     listed = written(texts.mapInArrow(_list_minimisers, f"doc_id {id_type}, text_hash long, minimiser long, places long"), "passages")
     shared = stored(listed.groupBy("minimiser").agg(F.sum("places").alias("n")).filter("n > 1"))
     wanted = listed.join(shared, "minimiser").groupBy(*key).agg(F.collect_set(F.struct("minimiser", "n")).alias("shared"))
-    strings = texts.join(wanted, key).mapInArrow(
+    wanted = wanted.withColumnsRenamed({"doc_id": "of", "text_hash": "of_hash"})
+    same_text = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
+    strings = texts.join(wanted, same_text).select(*key, "text", "shared").mapInArrow(
         _pack_strings(bucket_strings), f"doc_id {id_type}, text_hash long, first long, minimiser long, packed binary, window binary")
     runs = (strings.filter("packed IS NOT NULL").repartition("minimiser").sortWithinPartitions("minimiser")
             .mapInArrow(_count_buckets, f"doc_id {id_type}, text_hash long, first long, n long"))

@@ -101,6 +101,14 @@ def test_passages_found_elsewhere_go_word_for_word(spark, odd_texts, bucket_stri
         assert (got[i].n_words, got[i].kept) == (len(w), left)
 
 
+@pytest.mark.parametrize("bucket_strings", [passages.BUCKET_STRINGS, 1])
+def test_passages_of_rows_without_an_id_count(spark, bucket_strings):
+    passage = " ".join(f"p{i}" for i in range(40))
+    docs = table(spark, [(1, f"start {passage} end"), (None, f"other {passage}"), (2, "short")])
+    got = {r.doc_id: r.kept for r in passages.remove_repeated_passages(docs, bucket_strings).collect()}
+    assert got == {1: "start end", None: f"other {passage}", 2: "short"}
+
+
 def test_top_k_equals_all_products_with_ties_and_uneven_lengths(spark):
     rng = random.Random(5)
     vectors = {i: [rng.randrange(-3, 4) for _ in range(4 + i % 2)] for i in range(60)} | {100: None, 101: [1, None, 2, 3], 102: []}
