@@ -214,6 +214,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, same columns, with one of each class: that of the smallest id.  Rows without an id stay."""
+    """The documents, same columns, with one of each class: that of the smallest id.  Rows without an id stay.
+
+    Of rows that repeat an id with the same words, one stays.  Rows that share
+    an id but not their words are different texts, and share one verdict.
+    """
     classes = near_duplicate_classes(docs).filter("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(classes, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id"))
+    if not repeated.count():
+        return kept
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
+    once = (kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id", F.sha2(words.cast("binary"), 256).alias("words"))
+            .agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("kept row")).select("`kept row`.*"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)

@@ -51,6 +51,14 @@ def test_one_of_each_class_stays_with_all_columns(spark):
     assert {r.doc_id for r in kept.collect()} == {2, 9, None}
 
 
+def test_a_repeated_row_stays_once(spark):
+    rows = [(2, "the same words in a row here", "b", 2)] * 2 + [(2, "the same words  in a row here\n", "b", 2), (3, "the same words in a row here", "c", 1),
+            (5, None, "d", 4), (5, None, "d", 4), (7, "one text", "e", 5), (7, "quite another", "e", 5), (None, "x", "f", 6), (None, "x", "f", 6)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert kept.columns == ["doc_id", "text", "class_id", "bucket"]
+    assert Counter(r.doc_id for r in kept.collect()) == {2: 1, 5: 1, 7: 2, None: 2}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_classes(docs).count() == 0
