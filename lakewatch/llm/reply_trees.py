@@ -57,9 +57,9 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ids = links.select(F.col("message_id").alias("up"))
     replies = stored(links.filter("parent_id IS NOT NULL").join(ids, F.col("parent_id") == F.col("up")).select("message_id", "up", "score"))
     row = ["message_id", "up", "top", "score", "length"]
-    done = (links.join(replies, "message_id", "left_anti")
-            .select("message_id", F.lit(None).cast(links.schema["message_id"].dataType).alias("up"), F.col("message_id").alias("top"), "score",
-                    F.lit(1).cast("long").alias("length")))
+    done = stored(links.join(replies, "message_id", "left_anti")
+                  .select("message_id", F.lit(None).cast(links.schema["message_id"].dataType).alias("up"), F.col("message_id").alias("top"), "score",
+                          F.lit(1).cast("long").alias("length")))
     still = replies.select("message_id", "up", F.col("message_id").alias("top"), "score", F.lit(1).cast("long").alias("length"))
     jumps, most, left = [], links.count(), replies.count()
     while left and 2 ** len(jumps) <= most:  # what is left after that many doublings hangs on a circle
@@ -77,9 +77,9 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     walked = leaves.select(F.col("message_id").alias("leaf"), (F.col("length") - 1).alias("place"), "message_id")
     for k, jump in enumerate(jumps):
         here, there = F.struct("place", "message_id"), F.struct((F.col("place") - 2**k).alias("place"), F.col("up").alias("message_id"))
-        walked = (walked.join(jump, "message_id", "left")
-                  .select("leaf", F.explode(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("at"))
-                  .select("leaf", "at.*"))
+        walked = stored(walked.join(jump, "message_id", "left")
+                        .select("leaf", F.explode(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("at"))
+                        .select("leaf", "at.*"))
     return walked
 
 
