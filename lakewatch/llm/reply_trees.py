@@ -74,12 +74,10 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     best = Window.partitionBy("top").orderBy(F.desc("mean"), "message_id")
     leaves = (done.join(replies.select(F.col("up").alias("message_id")).distinct(), "message_id", "left_anti")
               .withColumn("mean", F.col("score") / F.col("length")).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= per_tree))
-    walked = leaves.select(F.col("message_id").alias("leaf"), (F.col("length") - 1).alias("place"), "message_id")
-    for k, jump in enumerate(jumps):
-        here, there = F.struct("place", "message_id"), F.struct((F.col("place") - 2**k).alias("place"), F.col("up").alias("message_id"))
-        walked = stored(walked.join(jump, "message_id", "left")
-                        .select("leaf", F.explode(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("at"))
-                        .select("leaf", "at.*"))
+    walked = stored(leaves.select(F.col("message_id").alias("leaf"), (F.col("length") - 1).alias("place"), "message_id"))
+    for k, jump in enumerate(jumps):  # each adds only the messages that it newly reaches
+        further = walked.join(jump, "message_id").select("leaf", (F.col("place") - 2**k).alias("place"), F.col("up").alias("message_id"))
+        walked = walked.unionByName(stored(further))
     return walked
 
 
