@@ -8,11 +8,12 @@ documents agree on a coordinate with a probability equal to their weighted
 Jaccard similarity.  Only darts below a rank chosen from the document's weight
 are thrown: about k ln k + 2k for k coordinates, however long the text.
 
-Documents that agree on all coordinates of a band share a bucket.  Buckets are
-never expanded into all their pairs: members meet one leader at a time, and
-members already found in one class need no further comparison.  Before what is
-left is compared, documents that can't be alike to any other go: a copy with
-many words changed has too few shingles that occur elsewhere at all.
+Documents that agree on all coordinates of a band share a bucket.  Those that
+can't be alike to any other go first: a copy with many words changed has too
+few shingles that occur elsewhere at all.  Buckets are never expanded into
+their pairs.  Members meet the one whose shingles most others have too, which
+makes one class of most groups.  What stays outside such a class is compared
+with all its neighbours in blocks, by products of shingle matrices.
 """
 
 from __future__ import annotations
@@ -28,14 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from lakewatch.llm.components import ROWS_PER_TASK, components
+from lakewatch.llm.components import components
 from lakewatch.llm.storage import stored, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
-# Rounds in which a bucket's members meet one leader; what is still open then is compared in full.
-LEADER_ROUNDS = 4
+# Weight of a block of texts that are compared at once, and what each text counts besides its own.
+BLOCK_WEIGHT, TEXT_WEIGHT = 500_000, 250
+UNITS_AT_ONCE = 4096
 TEXTS_AT_ONCE = 512
 _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -133,11 +135,16 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shared_weight(texts: DataFrame) -> DataFrame:
-    """``doc_id``, ``weight`` of its shingles and ``shared``, the weight that any other of the texts has too."""
+    """Per text: ``weight`` of its shingles, ``shared``, the weight that any other of the texts has too, and ``common``.
+
+    The last is larger the more texts have the same shingles, so the copy with
+    the fewest changes has the largest of its group.
+    """
     id_type = texts.schema["doc_id"].dataType.simpleString()
     units = texts.select("doc_id", "text").mapInArrow(_units, f"doc_id {id_type}, unit long")
-    common = units.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return units.join(common, "unit", "left").groupBy("doc_id").agg(F.count(F.lit(1)).alias("weight"), F.count("n").alias("shared"))
+    held = units.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return (units.join(held, "unit", "left").groupBy("doc_id")
+            .agg(F.count(F.lit(1)).alias("weight"), F.count("n").alias("shared"), F.avg(F.log2(F.coalesce("n", F.lit(1)))).alias("common")))
 
 
 @F.pandas_udf(BooleanType())
@@ -146,6 +153,57 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity(cut(x), cut(y)) >= SIMILARITY for x, y in zip(a, b)], dtype=bool)
 
 
+def overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many units each of one list of texts shares with each of another."""
+    rows = [np.repeat(np.arange(len(side)), [len(u) for u in side]) for side in (a, b)]
+    every, unit = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    columns = np.split(unit, [len(rows[0])])
+    both = np.isin(np.arange(len(every)), columns[0]) & np.isin(np.arange(len(every)), columns[1])
+    place, found = np.cumsum(both) - 1, np.zeros((len(a), len(b)))
+    rows, columns = zip(*((r[both[c]], place[c[both[c]]]) for r, c in zip(rows, columns)))
+    for low in range(0, int(both.sum()), UNITS_AT_ONCE):
+        held = []
+        for side, r, c in zip((a, b), rows, columns):
+            now = (c >= low) & (c < low + UNITS_AT_ONCE)
+            held.append(np.zeros((len(side), UNITS_AT_ONCE), np.float32))
+            held[-1][r[now], c[now] - low] = 1
+        found += held[0] @ held[1].T
+    return found
+
+
+def _links_of_tile(tile: pa.Table) -> pa.Table:
+    asks = tile.column("asks").to_numpy()
+    ids, roots = tile.column("doc_id").to_pylist(), tile.column("root").to_pylist()
+    units = [_weight_units(shingles(text.encode("utf-8", "replace").split())) for text in tile.column("text").to_pylist()]
+    a, b = np.flatnonzero(asks), np.flatnonzero(~asks)
+    found = {}
+    if len(a) and len(b):
+        weight, both = np.array([len(u) for u in units], float), overlaps([units[i] for i in a], [units[i] for i in b])
+        for i, j in zip(*np.nonzero(both >= SIMILARITY * (weight[a][:, None] + weight[b][None, :] - both))):
+            if roots[a[i]] != roots[b[j]]:  # one link to each class will do
+                found[ids[a[i]], roots[b[j]]] = ids[b[j]]
+    kind = tile.schema.field("doc_id").type
+    return pa.table([pa.array([x for x, _ in found], kind), pa.array(list(found.values()), kind)], ["a", "b"])
+
+
+def links_in_tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between classes: of each ``top`` class's neighbours, every text outside that class is compared with all.
+
+    Texts are dealt into blocks of bounded weight, and a task compares one
+    block with another.  So rows grow with the texts, not with their pairs.
+    """
+    outside = F.col("root") != F.col("top")
+    blocks = lambda weight: F.greatest(F.lit(1), F.ceil(F.sum(weight + TEXT_WEIGHT) / BLOCK_WEIGHT)).cast("int")
+    sizes = members.groupBy("top").agg(blocks(F.col("weight")).alias("blocks"), blocks(F.when(outside, F.col("weight"))).alias("asking"))
+    held = members.join(sizes, "top")
+    own, every = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = [side.withColumn("asks", F.lit(asks)).withColumn("i", i).withColumn("j", j).select("asks", "top", "i", "j", "doc_id", "root")
+             for side, asks, i, j in ((held.filter(outside), True, own("asking"), every("blocks")), (held, False, every("asking"), own("blocks")))]
+    id_type = members.schema["doc_id"].dataType.simpleString()
+    return (sides[0].unionByName(sides[1]).join(texts.select("doc_id", "text"), "doc_id").groupBy("top", "i", "j")
+            .applyInArrow(_links_of_tile, f"a {id_type}, b {id_type}"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id of its class, one row per row of ``docs``.
 
@@ -164,49 +222,26 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"))
     texts = written(named.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "near_duplicates")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(a, "a").join(b, "b").filter(_alike("text_a", "text_b")).select("a", "b")
-
-    links = compared = None
-    roots = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).limit(0)
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = (members.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root")))
-        if turn:  # buckets of one class, and of two documents that have met, are done
-            undone = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
-            placed = stored(placed.join(undone.filter("low < high AND n > 2").select("bucket"), "bucket"))
-            if turn == 1:
-                apart = texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
-                able = stored(shared_weight(apart).filter(F.col("shared") >= SIMILARITY * F.col("weight")))
-                placed = stored(placed.join(able.select("doc_id"), "doc_id", "left_semi"))
-            n = placed.count()
-            if not n:
-                break
-            placed = placed.coalesce(1 + n // ROWS_PER_TASK)
-            members = placed.select("doc_id", "bucket")
-        other = placed.select("bucket", F.col("doc_id").alias("other"), F.col("root").alias("other_root"))
-        if turn < LEADER_ROUNDS:
-            order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
-            other = (placed.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "doc_id", "root")).alias("leader"))
-                     .select("bucket", F.col("leader.doc_id").alias("other"), F.col("leader.root").alias("other_root")))
-        met = placed.join(other, "bucket").filter("root <> other_root")
-        if turn == LEADER_ROUNDS:  # a pair comes up once, in the first of the buckets that it shares
-            held = able.join(signed.groupBy("doc_id").agg(F.min("buckets").alias("buckets")), "doc_id")
-            placed, other = (side.join(held.select(F.col("doc_id").alias(name), F.struct("buckets", "weight", "shared").alias(as_name)), name)
-                             for side, name, as_name in ((placed, "doc_id", "x"), (other, "other", "y")))
-            most = F.least("x.shared", "y.shared")
-            met = placed.join(other, "bucket").filter(
-                (F.col("root") < F.col("other_root")) & (most >= SIMILARITY * (F.col("x.weight") + F.col("y.weight") - most))
-                & (F.col("bucket") == F.array_min(F.array_intersect("x.buckets", "y.buckets"))))
-        pairs = (met.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        found = stored(linked(pairs))
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
+    able = stored(shared_weight(texts).filter(F.col("shared") >= SIMILARITY * F.col("weight")))
+    placed = stored(members.join(able, "doc_id"))
+    # Members of a bucket meet the one that is most like all others, so a group of copies is one class after that.
+    leaders = placed.groupBy("bucket").agg(F.max(F.struct("common", "doc_id", "weight", "shared")).alias("leader"))
+    most = F.least("shared", "leader.shared")
+    pairs = (placed.join(leaders, "bucket").filter("doc_id <> leader.doc_id")
+             .filter(most >= SIMILARITY * (F.col("weight") + F.col("leader.weight") - most))
+             .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct())
+    text_a, text_b = (texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}")) for name in "ab")
+    links = stored(pairs.join(text_a, "a").join(text_b, "b").filter(_alike("text_a", "text_b")).select("a", "b"))
+    roots = components(links)
+    placed = (placed.select("bucket", "doc_id", "weight", "common").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("root", F.coalesce("root", "doc_id")))
+    undone = (placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"),
+                                           F.max(F.struct("common", "root")).alias("top"))
+              .filter("low < high AND n > 2").select("bucket", F.col("top.root").alias("top")))
+    apart = stored(placed.join(undone, "bucket").select("top", "doc_id", "root", "weight").distinct())
+    more = stored(links_in_tiles(apart, texts))
+    if more.count():
+        roots = components(links.unionByName(more))
     of_words = signed.groupBy("doc_id").agg(F.min("words").alias("words"))
     return (docs.select("doc_id").join(of_words, "doc_id", "left").join(first, "words", "left")
             .join(roots, F.col("first") == F.col("node"), "left")

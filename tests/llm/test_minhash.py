@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
+
+from lakewatch.llm import components, minhash
 from lakewatch.llm.minhash import drop_near_duplicates, near_duplicate_classes
 
 SCHEMA = "doc_id long, text string, class_id string, bucket int"  # two columns named like internal ones
@@ -32,7 +36,9 @@ def mutated(rng, words, changes):
     return " ".join(words)
 
 
-def test_classes_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block_weight", [minhash.BLOCK_WEIGHT, 3000])
+def test_classes_equal_a_comparison_of_all_pairs(spark, monkeypatch, block_weight):
+    monkeypatch.setattr(minhash, "BLOCK_WEIGHT", block_weight)
     rng = random.Random(7)
     first, second = ([f"w{rng.randrange(5000)}" for _ in range(150)] for _ in range(2))
     texts = {i: mutated(rng, first if i % 3 else second, rng.randrange(9)) for i in range(10, 110)}
@@ -63,3 +69,24 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_classes(docs).count() == 0
     assert drop_near_duplicates(docs).count() == 0
+
+
+def test_no_link_of_the_documents_table_is_lost(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
+    texts = {r.doc_id: (r.text or "").encode().split() for r in docs.collect()}
+    firsts = {b" ".join(words): i for i, words in sorted(texts.items(), reverse=True) if words}
+    units = [minhash._weight_units(minhash.shingles(words.split())) for words in firsts]
+    both, weight = minhash.overlaps(units, units), np.array([len(u) for u in units], float)
+    alike = np.argwhere(np.triu(both >= 0.8 * (weight[:, None] + weight[None, :] - both), 1))
+    ids, found = list(firsts.values()), {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert len(alike)
+    assert all(found[ids[i]] == found[ids[j]] for i, j in alike)
+
+
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "stored", lambda df, keep=components.stored: rounds.append(1) or keep(df))
+    links = spark.createDataFrame([(i, i + 1) for i in range(1000)] + [(2000, 2001 + i) for i in range(300)], "a long, b long")
+    found = components.components(links).collect()
+    assert {(r.node, r.root) for r in found} == {(i, 0) for i in range(1001)} | {(2000 + i, 2000) for i in range(301)}
+    assert len(rounds) <= 2 * 20 + 2
