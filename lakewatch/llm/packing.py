@@ -13,6 +13,7 @@ as they occur.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from base64 import b64decode
@@ -38,6 +39,8 @@ END_ID = 1
 MERGED_PARTITIONS = 64
 # How the vocabulary cuts text into words before merging bytes, and the text of its end mark, whose id follows the ranks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern's look-ahead gives up on about a million blanks in a row, so runs of this length are encoded on their own.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 END_TEXT = "<|endoftext|>"
 TEXTS_AT_ONCE = 512
 COLUMNS = {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(),
@@ -51,13 +54,22 @@ class Encoder:
     def __init__(self, ranks: bytes) -> None:
         pairs = (line.split() for line in ranks.splitlines() if line)
         ranks_of = {b64decode(token): int(rank) for token, rank in pairs}
-        self._bpe = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks_of,
-                                      special_tokens={END_TEXT: len(ranks_of)})
+        self._bpe, self._blanks = (tiktoken.Encoding("byte_bpe", pat_str=pattern, mergeable_ranks=ranks_of, special_tokens={END_TEXT: len(ranks_of)})
+                                   for pattern in (SPLIT_PATTERN, r"\s+"))
+
+    def _found(self, text: str) -> list[int]:
+        return self._bpe.encode(text, allowed_special="all") if END_TEXT in text else self._bpe.encode_ordinary(text)
 
     def ids(self, text: str) -> np.ndarray:
         """The end mark counts as one id where a text spells it out."""
-        found = self._bpe.encode(text, allowed_special="all") if END_TEXT in text else self._bpe.encode_ordinary(text)
-        return np.frombuffer(array("I", found), "<u4")
+        found, at = array("I"), 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last blank goes with what follows
+            found.extend(self._found(text[at:run.start()]))
+            found.extend(self._blanks.encode_ordinary(text[run.start():end]))
+            at = end
+        found.extend(self._found(text[at:]))
+        return np.frombuffer(found, "<u4")
 
 
 @dataclass

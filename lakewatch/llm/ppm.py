@@ -7,9 +7,9 @@ the longer context would have predicted.  How likely an escape is depends on
 the context's counts and is estimated from the corpus, by holding out each
 occurrence in turn.
 
-Each of the corpus's main languages has counts of its own.  A document's
-probability is the mixture of its probabilities under all of them, so its own
-language label plays no part in its score.
+Each of the corpus's main languages has counts of its own, as the first part
+of every context.  A document's code names its language before its text, so
+its score holds the share of documents in that language as well.
 
 A gram is a context and its next byte, as one number.  Grams are counted in
 blocks of documents and added up.  Each order's probabilities follow from the
@@ -33,11 +33,12 @@ from pyspark.sql import functions as F
 
 from lakewatch.llm.storage import written
 
-# Bytes of context; a gram and the number of its text in a batch fit 64 bits.
+# Bytes of context; a gram, its language and the number of its text in a batch fit 63 bits.
 ORDER = 5
+PART_AT = 8 * ORDER + 8
 # Ends a text, and stands before its first byte; words hold no line ends.
 END = b"\n"
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 64_000_000
 # Languages with counts of their own, by number of training documents; all others share one more.
 OWN_LANGUAGES = 7
 TEXTS_AT_ONCE, TEXT_BITS = 512, 9
@@ -50,8 +51,8 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def grams(texts: list[list[bytes]]) -> np.ndarray:
-    """Every gram of the tokenised texts, words one blank apart, followed by the number of its text in the last ``TEXT_BITS``; sorted."""
+def grams(texts: list[list[bytes]], part: np.ndarray) -> np.ndarray:
+    """Every gram of the tokenised texts, words one blank apart, between its part and, in the last ``TEXT_BITS``, the number of its text; sorted."""
     plain = [b" ".join(words[:-1]) + END for words in texts]
     start = END * ORDER
     flat = start + start.join(plain) + bytes(8)
@@ -60,24 +61,15 @@ def grams(texts: list[list[bytes]]) -> np.ndarray:
     at = np.arange(len(row)) + row * ORDER
     eight = np.ndarray(len(flat) - 8, ">u8", flat, strides=(1,)).astype(np.uint64)  # the eight bytes from each place on
     gram = (eight[at] >> np.uint64(56 - 8 * ORDER)).astype(np.int64)
-    return np.sort(gram << TEXT_BITS | row)
+    return np.sort((part.astype(np.int64)[row] << PART_AT | gram) << TEXT_BITS | row)
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, sorted, with the sums of their rows of counts."""
+    """Distinct keys, sorted, with the sums of their counts."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts[order], first, axis=0)
-
-
-def _lists(rows: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """A matrix as a column of lists."""
-    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel(), kind))
-
-
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(-1, width)
+    return keys[first], np.add.reduceat(counts[order], first)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
@@ -91,43 +83,37 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Reco
                 yield int(block[a]), int(kind[a]), batch.slice(at, min(step, b - at))
 
 
-def _count_blocks(parts: int):
+def _count_block(block: int, words: Counter, found: list) -> Iterator[pa.RecordBatch]:
+    def batch(kind: int, word: pa.Array, gram: pa.Array, n: pa.Array) -> pa.RecordBatch:
+        rows = len(word)
+        return pa.record_batch([pa.array(np.full(rows, block, np.int32)), pa.array(np.full(rows, kind, np.int32)), word, gram, n],
+                               ["block", "kind", "word", "gram", "n"])
+
+    yield batch(WORD, pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(list(words.values()), pa.int64()))
+    gram, n = _add_up(*map(np.concatenate, zip(*found)))
+    yield batch(GRAM, pa.nulls(len(gram), pa.binary()), pa.array(gram), pa.array(n))
+
+
+def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct words and grams of each block, with their counts in its training documents; a block's rows follow each other."""
-    def out(block: int, words: Counter, found: list) -> Iterator[pa.RecordBatch]:
-        def batch(kind: int, word: pa.Array, gram: pa.Array, n: pa.Array, by_part: pa.Array) -> pa.RecordBatch:
-            rows = len(word)
-            return pa.record_batch([pa.array(np.full(rows, block, np.int32)), pa.array(np.full(rows, kind, np.int32)), word, gram, n, by_part],
-                                   ["block", "kind", "word", "gram", "n", "by_part"])
-
-        counts = pa.list_(pa.int64())
-        yield batch(WORD, pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(list(words.values()), pa.int64()),
-                    pa.nulls(len(words), counts))
-        gram, n = _add_up(*map(np.concatenate, zip(*found)))
-        yield batch(GRAM, pa.nulls(len(gram), pa.binary()), pa.array(gram), pa.nulls(len(gram), pa.int64()), _lists(n, pa.int64()))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, words, found = None, Counter(), []
-        for block, _, rows in _runs(batches):
-            if block != last:
-                if found:
-                    yield from out(last, words, found)
-                last, words, found = block, Counter(), []
-            texts = [tokens(t) for t in rows.column("text").to_pylist()]
-            part, trains = rows.column("part").to_numpy(), rows.column("trains").to_numpy(zero_copy_only=False)
-            for text, counted in zip(texts, trains):
-                words.update(text if counted else dict.fromkeys(text, 0))
-            key = grams(texts)
-            gram, text = key >> TEXT_BITS, key & TEXTS_AT_ONCE - 1
-            new = np.append(True, gram[1:] != gram[:-1])
-            place = np.cumsum(new) - 1
-            n = np.bincount(place * parts + part[text], weights=trains[text], minlength=(place[-1] + 1) * parts)
-            found.append((gram[new], n.astype(np.int64).reshape(-1, parts)))
-            if len(found) > 1 and sum(len(g) for g, _ in found) > max(GRAMS_AT_ONCE, 2 * len(found[0][0])):
-                found = [_add_up(*map(np.concatenate, zip(*found)))]
-        if found:
-            yield from out(last, words, found)
-
-    return count
+    last, words, found = None, Counter(), []
+    for block, _, rows in _runs(batches):
+        if block != last:
+            if found:
+                yield from _count_block(last, words, found)
+            last, words, found = block, Counter(), []
+        texts = [tokens(t) for t in rows.column("text").to_pylist()]
+        trains = rows.column("trains").to_numpy(zero_copy_only=False)
+        for text, counted in zip(texts, trains):
+            words.update(text if counted else dict.fromkeys(text, 0))
+        key = grams(texts, rows.column("part").to_numpy())
+        gram = key >> TEXT_BITS
+        first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
+        found.append((gram[first], np.add.reduceat(trains[key & TEXTS_AT_ONCE - 1].astype(np.int64), first)))
+        if len(found) > 1 and sum(len(g) for g, _ in found) > max(GRAMS_AT_ONCE, 2 * len(found[0][0])):
+            found = [_add_up(*map(np.concatenate, zip(*found)))]
+    if found:
+        yield from _count_block(last, words, found)
 
 
 def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,11 +135,11 @@ def _whole_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _context_sums(batch: pa.RecordBatch):
-    """A function that adds up a matrix over each row's context."""
+    """A function that adds up a column over each row's context."""
     order, context = batch.column("order").to_numpy(), batch.column("gram").to_numpy() >> 8
     new = np.append(True, (context[1:] != context[:-1]) | (order[1:] != order[:-1]))
     first, place = np.flatnonzero(new), np.cumsum(new) - 1
-    return lambda rows: np.add.reduceat(rows, first, axis=0)[place]
+    return lambda column: np.add.reduceat(column, first)[place]
 
 
 def _escape_class(order: np.ndarray, total: np.ndarray, distinct: np.ndarray) -> np.ndarray:
@@ -165,50 +151,47 @@ def _escape_class(order: np.ndarray, total: np.ndarray, distinct: np.ndarray) ->
 ESCAPE_CLASSES = (ORDER + 1) * 24 * 8
 
 
-def _count_escapes(parts: int):
+def _count_escapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per class of contexts, how often the next byte was known and how often new, each occurrence held out in turn."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((2, ESCAPE_CLASSES))
-        for batch in _whole_contexts(batches):
-            n = _matrix(batch.column("by_part"), parts)
-            sums = _context_sums(batch)
-            total, once = sums(n), n == 1
-            left = np.maximum(sums((n > 0).astype(np.int64)) - once, 1)
-            of = _escape_class(batch.column("order").to_numpy()[:, None], np.maximum(total - 1, 0), left)
-            for new in (0, 1):
-                rows = (n > 0) & (total > 1) & (once == new)
-                found[new] += np.bincount(of[rows], weights=n[rows], minlength=ESCAPE_CLASSES)
-        used = np.flatnonzero(found.sum(0))
-        yield pa.record_batch([pa.array(used, pa.int32()), *(pa.array(f[used].astype(np.int64)) for f in found)], ["class", "known", "new"])
-
-    return count
-
-
-def _blend(parts: int, escapes: np.ndarray):
+    found = np.zeros((2, ESCAPE_CLASSES))
+    for batch in _whole_contexts(batches):
+        n = batch.column("n").to_numpy()
+        sums = _context_sums(batch)
+        total, once = sums(n), n == 1
+        left = np.maximum(sums((n > 0).astype(np.int64)) - once, 1)
+        of = _escape_class(batch.column("order").to_numpy(), np.maximum(total - 1, 0), left)
+        for new in (0, 1):
+            rows = (n > 0) & (total > 1) & (once == new)
+            found[new] += np.bincount(of[rows], weights=n[rows], minlength=ESCAPE_CLASSES)
+    used = np.flatnonzero(found.sum(0))
+    yield pa.record_batch([pa.array(used, pa.int32()), *(pa.array(f[used].astype(np.int64)) for f in found)], ["class", "known", "new"])
+
+
+def _blend(escapes: np.ndarray):
     """Probabilities of one order's grams from their counts and the probabilities after one byte less."""
     def blend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_contexts(batches):
-            n, shorter = _matrix(batch.column("by_part"), parts), _matrix(batch.column("shorter"), parts)
+            n, shorter = batch.column("n").to_numpy(), batch.column("shorter").to_numpy()
             sums = _context_sums(batch)
             total, distinct = sums(n), sums((n > 0).astype(np.int64))
             left = np.maximum(1 - sums(np.where(n > 0, shorter, 0.0)), 1e-12)
-            escape = np.where(distinct < 256, escapes[_escape_class(batch.column("order").to_numpy()[:, None], total, distinct)], 0.0)
+            escape = np.where(distinct < 256, escapes[_escape_class(batch.column("order").to_numpy(), total, distinct)], 0.0)
             p = np.where(n > 0, n / np.maximum(total, 1) * (1 - escape), escape * shorter / left)
-            yield pa.record_batch([batch.column("gram"), _lists(np.where(total > 0, p, shorter), pa.float64())], ["gram", "p"])
+            yield pa.record_batch([batch.column("gram"), pa.array(np.where(total > 0, p, shorter))], ["gram", "p"])
 
     return blend
 
 
-def gram_probabilities(counts: DataFrame, parts: int) -> DataFrame:
-    """``gram`` and ``p``, its probability after its context in each part, from ``by_part``: how often each part has it, 0 included."""
-    added = F.array(*(F.sum(F.col("by_part")[i]) for i in range(parts))).alias("by_part")
-    mask = F.element_at(F.array(*(F.lit((1 << 8 * k + 8) - 1).cast("long") for k in range(ORDER + 1))), F.col("order") + 1)
-    levels = written(counts.groupBy("gram").agg(added)
-                     .select(F.explode(F.array(*map(F.lit, range(ORDER + 1)))).alias("order"), "gram", "by_part")
-                     .groupBy("order", F.col("gram").bitwiseAND(mask).alias("gram")).agg(added), "language_model")
+def gram_probabilities(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``p``, its probability after its context, from ``n``: how often training has it, 0 included."""
+    parts = -1 << PART_AT
+    mask = F.element_at(F.array(*(F.lit(parts | (1 << 8 * k + 8) - 1).cast("long") for k in range(ORDER + 1))), F.col("order") + 1)
+    levels = written(counts.groupBy("gram").agg(F.sum("n").alias("n"))
+                     .select(F.explode(F.array(*map(F.lit, range(ORDER + 1)))).alias("order"), "gram", "n")
+                     .groupBy("order", F.col("gram").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n")), "language_model")
     context = F.shiftright("gram", 8)
     classes = (levels.repartition("order", context).sortWithinPartitions("order", "gram")
-               .mapInArrow(_count_escapes(parts), "class int, known long, new long").groupBy("class")
+               .mapInArrow(_count_escapes, "class int, known long, new long").groupBy("class")
                .agg(F.sum("known").alias("known"), F.sum("new").alias("new")).toArrow())
     escapes = np.full(ESCAPE_CLASSES, 0.5)
     known, new = classes.column("known").to_numpy(), classes.column("new").to_numpy()
@@ -217,11 +200,11 @@ def gram_probabilities(counts: DataFrame, parts: int) -> DataFrame:
     for order in range(ORDER + 1):
         level = levels.filter(F.col("order") == order)
         if found is None:
-            level = level.withColumn("shorter", F.array_repeat(F.lit(1 / 256), parts))
+            level = level.withColumn("shorter", F.lit(1 / 256))
         else:
             shorter = found.select(F.col("gram").alias("end"), F.col("p").alias("shorter"))
-            level = level.join(shorter, F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1).cast("long")) == F.col("end")).drop("end")
-        found = level.repartition(context).sortWithinPartitions("gram").mapInArrow(_blend(parts, escapes), "gram long, p array<double>")
+            level = level.join(shorter, F.col("gram").bitwiseAND(F.lit(parts | (1 << 8 * order) - 1).cast("long")) == F.col("end")).drop("end")
+        found = level.repartition(context).sortWithinPartitions("gram").mapInArrow(_blend(escapes), "gram long, p double")
     return found
 
 
@@ -233,7 +216,7 @@ def _sum_documents(prior: np.ndarray, train_tokens: int, distinct: int):
             if block != last:
                 last, known, found, scores = block, {}, [], None
             if kind == GRAM:
-                found.append((rows.column("gram").to_numpy(), _matrix(rows.column("score"), len(prior))))
+                found.append((rows.column("gram").to_numpy(), rows.column("score").to_numpy()))
                 continue
             if kind == WORD:
                 known.update(zip(rows.column("word").to_pylist(), rows.column("n").to_pylist()))
@@ -241,13 +224,12 @@ def _sum_documents(prior: np.ndarray, train_tokens: int, distinct: int):
             if scores is None:
                 names, scores = map(np.concatenate, zip(*found))
                 order = np.argsort(names)
-                names, scores, found = names[order], np.ascontiguousarray(scores[order].T), []
+                names, scores, found = names[order], scores[order], []
             texts = [tokens(t) for t in rows.column("text").to_pylist()]
-            key = grams(texts)
+            part = rows.column("part").to_numpy()
+            key = grams(texts, part)
             at, text = np.searchsorted(names, key >> TEXT_BITS), key & TEXTS_AT_ONCE - 1
-            parts = np.stack([np.bincount(text, weights=s[at], minlength=len(texts)) for s in scores], axis=1) + prior
-            best = parts.max(1)
-            score = best + np.log10((10.0 ** (parts - best[:, None])).sum(1))
+            score = prior[part] + np.bincount(text, weights=scores[at], minlength=len(texts))
             times = [np.fromiter(map(known.__getitem__, words), np.int64, len(words)) for words in texts]
             all_words = np.log10(train_tokens + 0.1 * (distinct + 1))
             base = [float((np.log10(n + 0.1) - all_words).sum()) if train_tokens else 0.0 for n in times]
@@ -280,15 +262,15 @@ def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CH
     for r in size:
         prior[r["part"]] += r["count"]
     held = written(texts.repartition("block").sortWithinPartitions("block").mapInArrow(
-        _count_blocks(len(prior)), "block int, kind int, word binary, gram long, n long, by_part array<long>"), "language_model")
+        _count_blocks, "block int, kind int, word binary, gram long, n long"), "language_model")
     held_words, held_grams = (held.filter(F.col("kind") == kind) for kind in (WORD, GRAM))
     words = held_words.groupBy("word").agg(F.sum("n").alias("n"))
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
-    scored = gram_probabilities(held_grams, len(prior)).select("gram", F.transform("p", lambda p: F.log10(p).cast("float")).alias("score"))
+    scored = gram_probabilities(held_grams).select("gram", F.log10("p").cast("float").alias("score"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     together = (held_grams.select("block", "kind", "gram").join(scored, "gram")
                 .unionByName(held_words.select("block", "kind", "word").join(words, "word"), allowMissingColumns=True)
-                .unionByName(texts.drop("part"), allowMissingColumns=True))
+                .unionByName(texts, allowMissingColumns=True))
     return (together.repartition("block").sortWithinPartitions("block", "kind")
             .mapInArrow(_sum_documents(np.log10(prior / prior.sum()), train_tokens, distinct),
                         f"doc_id {id_type}, trains boolean, n_tokens long, n_known long, base_score double, score double")

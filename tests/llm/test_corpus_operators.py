@@ -6,6 +6,7 @@ import inspect
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -66,6 +67,17 @@ def test_mix_repeats_whole_documents_and_agrees_with_itself(spark, odd_texts):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_two_million_blanks_have_the_tokenizers_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        encoder = packing.Encoder(ranks.read())
+    n = 2_000_000
+    texts = ["a" + " " * n, "\n" * n + "b", "a b" + " \n\t" * (n // 3) + "c  d", "x" + "\u3000 " * 10_000 + " y" + "\t" * 10_001 + "1", " " * 10_000]
+    for text in texts:
+        assert encoder.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_ids_are_the_tokenizers_and_lie_gapless(spark, odd_texts):
     folder = os.environ["TOKENIZER_DIR"]
     plain = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
@@ -154,11 +166,30 @@ def test_distance_is_zero_for_one_shape_and_one_for_disjoint_ones():
 def test_next_bytes_have_probabilities_after_every_context(spark):
     # All 256 next bytes of some contexts, few of them ever counted; the second part has no counts at all.
     seen = {b"the t": {"h": 5, "o": 2}, b"n the": {" ": 3}, b"zzzzz": {}}
-    rows = [(int.from_bytes(context + bytes([byte]), "big"), [after.get(chr(byte), 0), 0]) for context, after in seen.items() for byte in range(256)]
-    got = ppm.gram_probabilities(spark.createDataFrame(rows, "gram long, by_part array<long>"), 2).collect()
+    rows = [(part << ppm.PART_AT | int.from_bytes(context + bytes([byte]), "big"), 0 if part else after.get(chr(byte), 0))
+            for context, after in seen.items() for byte in range(256) for part in range(2)]
+    got = ppm.gram_probabilities(spark.createDataFrame(rows, "gram long, n long")).collect()
     for context in seen:
-        p = np.array([r.p for r in got if r.gram >> 8 == int.from_bytes(context, "big")])
-        assert p.shape == (256, 2) and p.min() > 0 and p.sum(0) == pytest.approx([1, 1])
+        for part in range(2):
+            p = np.array([r.p for r in got if r.gram >> 8 == part << ppm.PART_AT - 8 | int.from_bytes(context, "big")])
+            assert len(p) == 256 and p.min() > 0 and p.sum() == pytest.approx(1)
+
+
+def test_word_baseline_equals_plain_counting(spark):
+    rng = random.Random(9)
+    texts = [(i, " \n".join(rng.choices(["Ab", "ab", "c", "É", "é", f"w{i}"], k=rng.randrange(30)))) for i in range(60)] + [(60, None), (61, "\u00a0 x" * 30_000)]
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    words = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(lower)), None] for i, text in texts}
+    counts = Counter(w for i, of in words.items() if i % 3 for w in of)
+    total = sum(counts.values())
+    for r in ppm.score_documents(table(spark, texts), F.col("doc_id") % 3 != 0).collect():
+        of = words[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(of), sum(w in counts for w in of), total)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in of))
+
+
+def test_model_of_an_empty_table(spark):
+    assert ppm.score_documents(table(spark, []), F.col("doc_id") > 5).count() == 0
 
 
 def test_order_of_words_matters_to_the_model(spark):
