@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 _MARKER = "_end_of_text"
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-# String fields that may have been another JSON type: numbers, true, false, arrays and objects.
-_OTHER_TYPE = r"^(-?[0-9]|true$|false$|[\[{])"
+# Text that may have been another JSON type; the parser hands an unquoted NaN over in quotes.
+_DOUBTFUL = r"""^(-?[0-9]|true$|false$|[\[{"])"""
+_OTHER_TYPES = ("double", "boolean", "array<string>", "map<string,string>")
 
 
 def parse_marked(text: Column, schema: T.StructType) -> Column:
@@ -40,15 +41,15 @@ def field_as_typed(text: Column, name: str, value: Column, kind: T.DataType) ->
     """``value``, read from the object ``text``, or NULL if the field had another JSON type.
 
     The parser turns a quoted "NaN" into a number, and any JSON value into
-    text.  Only values that can have come about that way are looked up again.
+    text.  Only values that can have come about that way are looked up again,
+    by the same parser, so whatever else the object holds makes no difference.
     """
+    def sent_as(other: str) -> Column:
+        return F.from_json(text, f"`{name}` {other}", _STRICT).getField(name)
+
     if isinstance(kind, T.StringType):
-        doubtful = value.rlike(_OTHER_TYPE)
-    elif isinstance(kind, T.DoubleType):
+        return F.when(~value.rlike(_DOUBTFUL) | F.coalesce(*(sent_as(other).cast("string") for other in _OTHER_TYPES)).isNull(), value)
+    if isinstance(kind, T.DoubleType):
         doubtful = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    else:
-        return value
-    sent = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
-    is_text = F.lit(isinstance(kind, T.StringType))
-    wrong = F.coalesce((sent == "STRING") != is_text, F.lit(False))
-    return F.when(~F.coalesce(doubtful, F.lit(False)), value).when(~wrong, value)
+        return F.when(~F.coalesce(doubtful, F.lit(False)) | sent_as("string").startswith('"'), value)
+    return value

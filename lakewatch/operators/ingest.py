@@ -27,8 +27,8 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     unit, timestamp, source, anomaly) and ``kafka_ts`` (the record time).  No
     row is dropped; a payload that is not one complete JSON object gives NULL
     fields, and so does a field of the wrong JSON type.  The payload is parsed
-    once: ``explode(array(...))`` stops the optimizer from copying the parse
-    into every later predicate.  The hidden ``_payload_null`` tells the
+    once, and its types are checked once: ``explode(array(...))`` stops the
+    optimizer from copying either into every later predicate.  The hidden ``_payload_null`` tells the
     corrupt-record checks that there was no object; ``public`` drops it.
     """
     text = F.col("value").cast("string")
@@ -38,13 +38,12 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
         text.alias("_text"),
         F.explode(F.array(parse_marked(text, PAYLOAD_SCHEMA))).alias("_marked"),
     ).withColumn("_payload", only_object(F.col("_marked")))
-    return parsed.select(
-        *keep,
-        *[field_as_typed(F.col("_text"), f.name, F.col("_payload").getField(f.name), f.dataType).alias(f.name)
-          for f in PAYLOAD_SCHEMA.fields],
-        "kafka_ts",
-        F.col("_payload").isNull().alias(PAYLOAD_NULL),
-    )
+    typed = [field_as_typed(F.col("_text"), f.name, F.col("_payload").getField(f.name), f.dataType).alias(f.name)
+             for f in PAYLOAD_SCHEMA.fields]
+    checked = F.explode(F.array(F.struct(*typed, F.col("_payload").isNull().alias(PAYLOAD_NULL)))).alias("_checked")
+    return parsed.select(*keep, checked, "kafka_ts").select(
+        *keep, *[F.col("_checked").getField(f.name).alias(f.name) for f in PAYLOAD_SCHEMA.fields], "kafka_ts",
+        F.col("_checked").getField(PAYLOAD_NULL).alias(PAYLOAD_NULL))
 
 
 def public(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import json
 import pytest
 
 from lakewatch.operators import corrupt, ingest, submissions
+from lakewatch.plans import record_jobs
 from lakewatch.rules import RuleSet
 from lakewatch.schemas import RECORD_SCHEMA, SUBMISSION_SCHEMA
 
@@ -52,3 +53,16 @@ def test_quoted_nan_is_missing_and_bare_nan_out_of_range(spark):
     reasons = [corrupt.mark_corrupt(decoded(spark, f'{{"sensor": "temperature", "value": {v}}}'), RuleSet()).first().reason
                for v in ('"NaN"', "NaN")]
     assert reasons == ["missing_value", "out_of_range"]
+
+
+@pytest.mark.parametrize("beside", ['"x": NaN', '"x": 1, "x": 2', '"x": {"unit": "C"}'])
+def test_types_are_checked_whatever_else_the_object_holds(spark, beside):
+    wrong = decoded(spark, '{"sensor": "temperature", "value": "NaN", "source": 7, "unit": NaN, %s}' % beside).first()
+    assert (wrong.sensor, wrong.value, wrong.source, wrong.unit) == ("temperature", None, None, None)
+    right = decoded(spark, '{"sensor": "[1", "value": NaN, "source": "7", "unit": "NaN", %s}' % beside).first()
+    assert (right.sensor, str(right.value), right.source, right.unit) == ("[1", "nan", "7", "NaN")
+
+
+def test_types_are_checked_once(spark, tiny):
+    plan = record_jobs.window_stats(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 3  # one for each of sensor, unit and source at most
