@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Optional
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakewatch.schemas import (
     CONSUMPTION_COLUMNS,
@@ -42,6 +44,19 @@ class LakePaths:
     def consumption(self) -> str:
         return f"{self.root}/consumption/use_case=sensor_averages"
 
+    @property
+    def corrections(self) -> str:
+        """Windows that replace those of the consumption zone."""
+        return f"{self.root}/consumption/corrections"
+
+    @property
+    def backfills(self) -> str:
+        return f"{self.root}/backfills"
+
+    def backfill(self, sensor: str) -> LakePaths:
+        """Zones of the earlier readings of a sensor kind that got its rule later."""
+        return LakePaths(f"{self.backfills}/{quote(sensor, safe='')}")
+
     def checkpoint(self, zone: str) -> str:
         base = self.checkpoint_root or f"{self.root}/_checkpoints"
         return f"{base}/{zone}"
@@ -62,6 +77,33 @@ def read_consumption(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CONSUMPTION_SCHEMA).parquet(path).select(*CONSUMPTION_COLUMNS)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly below ``path``; nothing if it doesn't exist."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().toString() for s in fs.listStatus(found)) if fs.exists(found) else []
+
+
+def read_whole_zone(spark: SparkSession, lake: LakePaths, zone: str) -> DataFrame:
+    """A zone (raw, curated or consumption) with its backfills and corrections."""
+    read = {"raw": read_raw, "curated": read_curated, "consumption": read_consumption}[zone]
+    rows = read(spark, getattr(lake, zone))
+    for root in folders(spark, lake.backfills):
+        rows = rows.unionByName(read(spark, getattr(LakePaths(root), zone)))
+    return corrected(spark, lake, rows) if zone == "consumption" else rows
+
+
+def corrected(spark: SparkSession, lake: LakePaths, windows: DataFrame) -> DataFrame:
+    """The windows, each replaced by its newest correction; corrections of missing windows are added."""
+    if not folders(spark, lake.corrections):
+        return windows
+    key = ["window_start", "sensor_type"]
+    rest = [c for c in CONSUMPTION_COLUMNS if c not in key]
+    newest = (spark.read.parquet(lake.corrections).groupBy(*key).agg(F.max(F.struct("corrected_at", *rest)).alias("row"))
+              .select(*key, "row.*").select(*CONSUMPTION_COLUMNS))
+    return windows.join(newest.select(*key), key, "left_anti").select(*CONSUMPTION_COLUMNS).unionByName(newest)
+
+
 def query_lake(spark: SparkSession, curated: DataFrame, sql: str, args: Optional[dict] = None,
                view: str = "curated") -> DataFrame:
     """Run SQL text against ``curated`` registered as the temporary view ``view``.
