@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewatch.config import new_run_dir, use_utc
-from lakewatch.operators import lookups, maintenance, quality, reports, windows
+from lakewatch.operators import lookups, maintenance, quality, reports, series, summaries, windows
 from lakewatch.plans import tables
 from lakewatch.schemas import CURATED_COLUMNS
 from lakewatch.sources.lake import query_lake, read_consumption, read_curated
@@ -204,4 +204,26 @@ def source_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each site's successive anomalous readings joined into episodes."""
-    return quality.anomaly_episodes(tables.lake(spark, tables_dir))
+    return series.anomaly_episodes(tables.lake(spark, tables_dir))
+
+
+def anomaly_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beside each anomalous reading, what the site's other sensors last measured."""
+    return series.anomaly_context(tables.lake(spark, tables_dir), tables.rules(spark, tables_dir))
+
+
+def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each site's sensor shifted its level most, and how clearly."""
+    return series.sensor_drift(tables.lake(spark, tables_dir))
+
+
+def time_weighted_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean of each site's sensor, weighted by how long each value held."""
+    return series.time_weighted_daily_means(tables.lake(spark, tables_dir))
+
+
+def rolling_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of each sensor's last 30 days, for every day, from stored daily summaries."""
+    store = f"{new_run_dir(spark, 'rolling_quantiles')}/daily"
+    summaries.daily_summaries(tables.lake(spark, tables_dir)).write.parquet(store)
+    return summaries.rolling_quantiles(spark.read.parquet(store))
