@@ -38,12 +38,12 @@ ORDER = 5
 PART_AT = 8 * ORDER + 8
 # Ends a text, and stands before its first byte; words hold no line ends.
 END = b"\n"
-BLOCK_CHARS = 64_000_000
+BLOCK_CHARS = 40_000_000
 # Languages with counts of their own, by number of training documents; all others share one more.
 OWN_LANGUAGES = 7
 TEXTS_AT_ONCE, TEXT_BITS = 512, 9
 # Grams that a block gathers before it adds up equal ones.
-GRAMS_AT_ONCE = 4_000_000
+GRAMS_AT_ONCE = 2_000_000
 GRAM, WORD, DOCUMENT = range(3)
 
 
@@ -110,7 +110,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         gram = key >> TEXT_BITS
         first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
         found.append((gram[first], np.add.reduceat(trains[key & TEXTS_AT_ONCE - 1].astype(np.int64), first)))
-        if len(found) > 1 and sum(len(g) for g, _ in found) > max(GRAMS_AT_ONCE, 2 * len(found[0][0])):
+        if len(found) > 1 and sum(len(g) for g, _ in found) > max(GRAMS_AT_ONCE, 1.5 * len(found[0][0])):
             found = [_add_up(*map(np.concatenate, zip(*found)))]
     if found:
         yield from _count_block(last, words, found)
@@ -188,7 +188,7 @@ def gram_probabilities(counts: DataFrame) -> DataFrame:
     mask = F.element_at(F.array(*(F.lit(parts | (1 << 8 * k + 8) - 1).cast("long") for k in range(ORDER + 1))), F.col("order") + 1)
     levels = written(counts.groupBy("gram").agg(F.sum("n").alias("n"))
                      .select(F.explode(F.array(*map(F.lit, range(ORDER + 1)))).alias("order"), "gram", "n")
-                     .groupBy("order", F.col("gram").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n")), "language_model")
+                     .groupBy("order", F.col("gram").bitwiseAND(mask).alias("gram")).agg(F.sum("n").alias("n")), "language_model", "zstd")
     context = F.shiftright("gram", 8)
     classes = (levels.repartition("order", context).sortWithinPartitions("order", "gram")
                .mapInArrow(_count_escapes, "class int, known long, new long").groupBy("class")
@@ -262,7 +262,7 @@ def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CH
     for r in size:
         prior[r["part"]] += r["count"]
     held = written(texts.repartition("block").sortWithinPartitions("block").mapInArrow(
-        _count_blocks, "block int, kind int, word binary, gram long, n long"), "language_model")
+        _count_blocks, "block int, kind int, word binary, gram long, n long"), "language_model", "zstd")
     held_words, held_grams = (held.filter(F.col("kind") == kind) for kind in (WORD, GRAM))
     words = held_words.groupBy("word").agg(F.sum("n").alias("n"))
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()

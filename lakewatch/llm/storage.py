@@ -13,8 +13,8 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` computed once and written as compressed Parquet in the shared folder; for texts and other wide rows."""
     folder = f"{new_run_dir(df.sparkSession, job)}/rows"
-    df.write.parquet(folder)
+    df.write.option("compression", compression).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
