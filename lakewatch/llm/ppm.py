@@ -216,7 +216,7 @@ def _sum_documents(prior: np.ndarray, train_tokens: int, distinct: int):
             if block != last:
                 last, known, found, scores = block, {}, [], None
             if kind == GRAM:
-                found.append((rows.column("gram").to_numpy(), rows.column("score").to_numpy()))
+                found.append((rows.column("gram").to_numpy().copy(), rows.column("score").to_numpy().copy()))  # a view would hold all columns
                 continue
             if kind == WORD:
                 known.update(zip(rows.column("word").to_pylist(), rows.column("n").to_pylist()))
