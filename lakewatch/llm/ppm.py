@@ -38,7 +38,7 @@ ORDER = 5
 PART_AT = 8 * ORDER + 8
 # Ends a text, and stands before its first byte; words hold no line ends.
 END = b"\n"
-BLOCK_CHARS = 40_000_000
+BLOCK_CHARS = 26_000_000
 # Languages with counts of their own, by number of training documents; all others share one more.
 OWN_LANGUAGES = 7
 TEXTS_AT_ONCE, TEXT_BITS = 512, 9
@@ -223,8 +223,8 @@ def _sum_documents(prior: np.ndarray, train_tokens: int, distinct: int):
                 continue
             if scores is None:
                 names, scores = map(np.concatenate, zip(*found))
-                order = np.argsort(names)
-                names, scores, found = names[order], scores[order], []
+                found, order = [], np.argsort(names)
+                names, scores = names[order], scores[order]
             texts = [tokens(t) for t in rows.column("text").to_pylist()]
             part = rows.column("part").to_numpy()
             key = grams(texts, part)
