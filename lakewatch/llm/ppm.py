@@ -38,10 +38,10 @@ ORDER = 5
 PART_AT = 8 * ORDER + 8
 # Ends a text, and stands before its first byte; words hold no line ends.
 END = b"\n"
-BLOCK_CHARS = 26_000_000
+BLOCK_CHARS = 40_000_000
 # Languages with counts of their own, by number of training documents; all others share one more.
 OWN_LANGUAGES = 7
-TEXTS_AT_ONCE, TEXT_BITS = 512, 9
+TEXTS_AT_ONCE, TEXT_BITS = 128, 7
 # Grams that a block gathers before it adds up equal ones.
 GRAMS_AT_ONCE = 2_000_000
 GRAM, WORD, DOCUMENT = range(3)
