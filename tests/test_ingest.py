@@ -131,5 +131,7 @@ def test_valid_plus_corrupt_is_every_record(spark, small):
 def test_decode_parses_payload_once(spark, tiny):
     from lakewatch.plans import record_jobs
     plan = record_jobs.valid_readings(spark, tiny)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(ArrayType") == 1
+    # Doubtful fields are looked up again: each of three texts as four other types, the number as text.  None is copied elsewhere.
+    assert plan.count("from_json(StructField") == 3 * 4 + 1 == plan.count("from_json") - 1
     assert "EvalPython" not in plan
