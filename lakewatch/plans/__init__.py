@@ -9,9 +9,16 @@ from __future__ import annotations
 from importlib import resources
 
 
+SHARED = ("readings", "submissions", "windows")
+
+
 def expected_sql(name: str) -> str:
-    """The DuckDB SQL for job ``name`` (the file ``<name>.sql`` beside the jobs)."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The DuckDB SQL for job ``name``: the file ``<name>.sql`` beside the jobs, its ``{...}`` filled in from ``shared/``."""
+    here = resources.files(__package__)
+    text = here.joinpath(f"{name}.sql").read_text()
+    for part in SHARED:
+        text = text.replace(f"{{{part}}}", here.joinpath("shared", f"{part}.sql").read_text().partition("\n")[2].rstrip())
+    return text
 
 
 def expected_sql_names() -> list[str]:

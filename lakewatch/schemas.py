@@ -85,3 +85,9 @@ SUBMISSION_SCHEMA = T.StructType([
 
 # A wire reading with its request id, as produced from accepted submissions.
 WIRE_COLUMNS = ["sensor", "value", "unit", "timestamp", "source", "anomaly"]
+
+WITHDRAWAL_SCHEMA = T.StructType([
+    T.StructField("withdrawn_source", T.StringType()),
+    T.StructField("since", T.TimestampType()),
+    T.StructField("until", T.TimestampType()),
+])

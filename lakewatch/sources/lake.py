@@ -16,12 +16,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakewatch.functions.time import epoch_ms_to_timestamp
 from lakewatch.schemas import (
     CONSUMPTION_COLUMNS,
     CONSUMPTION_SCHEMA,
     CURATED_COLUMNS,
     CURATED_SCHEMA,
     RAW_SCHEMA,
+    WITHDRAWAL_SCHEMA,
 )
 from lakewatch.sources.versions import read_zone
 
@@ -49,6 +51,11 @@ class LakePaths:
         """Windows that replace those of the consumption zone."""
         return f"{self.root}/consumption/corrections"
 
+    @property
+    def withdrawals(self) -> str:
+        """Sources and periods whose readings no longer count."""
+        return f"{self.root}/withdrawals"
+
     @property
     def backfills(self) -> str:
         return f"{self.root}/backfills"
@@ -85,23 +92,44 @@ def folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_whole_zone(spark: SparkSession, lake: LakePaths, zone: str) -> DataFrame:
-    """A zone (raw, curated or consumption) with its backfills and corrections."""
+    """A zone (raw, curated or consumption) with its backfills and corrections, without withdrawn readings."""
+    rows = read_stored_zone(spark, lake, zone)
+    return corrected(spark, lake, rows) if zone == "consumption" else without_withdrawn(spark, lake, rows, zone)
+
+
+def read_stored_zone(spark: SparkSession, lake: LakePaths, zone: str) -> DataFrame:
+    """What the files of a zone and its backfills hold."""
     read = {"raw": read_raw, "curated": read_curated, "consumption": read_consumption}[zone]
     rows = read(spark, getattr(lake, zone))
     for root in folders(spark, lake.backfills):
         rows = rows.unionByName(read(spark, getattr(LakePaths(root), zone)))
-    return corrected(spark, lake, rows) if zone == "consumption" else rows
+    return rows
+
+
+def without_withdrawn(spark: SparkSession, lake: LakePaths, rows: DataFrame, zone: str) -> DataFrame:
+    """The raw or curated rows that no withdrawal covers."""
+    if not folders(spark, lake.withdrawals):
+        return rows
+    source, at = F.col("source"), F.col("event_time")
+    if zone == "raw":
+        reading = F.from_json("raw_json", "source string, timestamp long")
+        source, at = reading["source"], epoch_ms_to_timestamp(reading["timestamp"])
+    gone = spark.read.schema(WITHDRAWAL_SCHEMA).parquet(lake.withdrawals)
+    return rows.join(gone, (source == gone.withdrawn_source) & (at >= gone.since) & (at < gone.until), "left_anti")
 
 
 def corrected(spark: SparkSession, lake: LakePaths, windows: DataFrame) -> DataFrame:
-    """The windows, each replaced by its newest correction; corrections of missing windows are added."""
+    """The windows, each replaced by its newest correction; corrections of missing windows are added.
+
+    A correction to no readings takes the window away.
+    """
     if not folders(spark, lake.corrections):
         return windows
     key = ["window_start", "sensor_type"]
     rest = [c for c in CONSUMPTION_COLUMNS if c not in key]
     newest = (spark.read.parquet(lake.corrections).groupBy(*key).agg(F.max(F.struct("corrected_at", *rest)).alias("row"))
               .select(*key, "row.*").select(*CONSUMPTION_COLUMNS))
-    return windows.join(newest.select(*key), key, "left_anti").select(*CONSUMPTION_COLUMNS).unionByName(newest)
+    return windows.join(newest.select(*key), key, "left_anti").select(*CONSUMPTION_COLUMNS).unionByName(newest.filter("observation_count > 0"))
 
 
 def query_lake(spark: SparkSession, curated: DataFrame, sql: str, args: Optional[dict] = None,

@@ -6,7 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lakewatch.operators.repair import curated_from_raw, repair_windows, restore_curated
+from lakewatch.operators.repair import curated_from_raw, repair_windows, restore_curated, withdraw_readings
+from lakewatch.operators import windows
 from lakewatch.operators.zones import to_curated
 from lakewatch.operators.ingest import enrich
 from lakewatch.plans import record_jobs, repair_jobs, replay_jobs, stream_jobs, tables
@@ -67,3 +68,26 @@ def test_a_new_sensor_kind_gets_its_earlier_readings_once(spark, tiny, tmp_path)
         for zone, stored in old.items():
             added = new[zone] - stored
             assert not stored - new[zone] and added and all("co2" in row for row in added)
+
+
+def test_withdrawn_readings_leave_every_zone(spark, tiny, tmp_path):
+    lake = LakePaths(f"{tmp_path}/lake")
+    stream_jobs.ingest_zones(spark, tiny, lake, ("raw", "curated", "consumption"))
+    since, until = repair_jobs.FAULTY_DAYS
+    site = read_curated(spark, lake.curated).filter(F.col("source").isNotNull() & F.col("event_time").between(since, until)).groupBy("source").count()
+    faulty = site.orderBy(F.desc("count"), "source").first().source  # the site with the most readings, in every kind of window
+    gone = (F.col("source") == faulty) & (F.col("event_time") >= since) & (F.col("event_time") < until)
+    kept = read_curated(spark, lake.curated).filter(~F.coalesce(gone, F.lit(False)))
+    before = {(r.window_start, r.sensor_type): r for r in read_consumption(spark, lake.consumption).collect()}
+    want = {k: r.observation_count for r in windows.window_stats(kept).collect() if (k := (r.window_start, r.sensor_type)) in before}
+    changed = withdraw_readings(spark, lake, faulty, since, until).collect()
+    assert {r.observation_count == 0 for r in changed} == {True, False}
+    for _ in range(2):
+        assert rows(read_whole_zone(spark, lake, "curated")) == rows(kept)
+        assert rows(curated_from_raw(read_whole_zone(spark, lake, "raw"))) == rows(kept)
+        after = {(r.window_start, r.sensor_type): r for r in read_whole_zone(spark, lake, "consumption").collect()}
+        assert {k: r.observation_count for k, r in after.items()} == want
+        touched = {(r.window_start, r.sensor_type) for r in changed}
+        assert all(r == before[k] for k, r in after.items() if k not in touched)
+        assert withdraw_readings(spark, lake, faulty, since, until).count() == 0
+    assert spark.read.parquet(lake.withdrawals).count() == 1

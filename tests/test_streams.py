@@ -12,7 +12,9 @@ from lakewatch.rules import RuleSet
 from lakewatch.schemas import RECORD_SCHEMA
 from lakewatch.sources.lake import LakePaths, read_consumption, read_curated, read_raw
 from lakewatch.sources.records import stream_records
+from lakewatch.streaming.pairs import nearest_readings
 from lakewatch.streaming.pipeline import await_all, run_pipeline
+from lakewatch.streaming.silence import silent_sites
 
 ONCE = {"availableNow": True}
 DAY = dt.datetime(2024, 1, 1)
@@ -85,3 +87,41 @@ def test_batch_windows_sum_to_timed_rows(spark, tiny):
     curated = record_jobs.curated_zone_rows(spark, tiny)
     total = windows.window_stats(curated).agg({"observation_count": "sum"}).first()[0]
     assert total == curated.filter("event_time IS NOT NULL").count()
+
+
+def streamed(spark, build, batches, schema, root):
+    """What a query has emitted after each batch of rows, stopped and restarted between them."""
+    spark.createDataFrame([], schema).write.parquet(f"{root}/in")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        out = build(spark.readStream.schema(schema).parquet(f"{root}/in"))
+        await_all([out.writeStream.option("checkpointLocation", f"{root}/checkpoint").trigger(**ONCE).format("parquet").start(f"{root}/out")])
+        yield [tuple(r) for r in spark.read.schema(out.schema).parquet(f"{root}/out").collect()]
+
+
+def test_one_alarm_per_silence_across_restarts(spark, tmp_path):
+    def sign(source, hours, millis=0):  # made-up records; two of them are no valid readings
+        at = DAY + dt.timedelta(hours=hours, milliseconds=millis)
+        return (None, json.dumps({"sensor": "none", "source": source}).encode(), "sensor-events", 0, 0, at, 0)
+
+    batches = [[sign("a", 0), sign("a", 0), sign("b", 0)], [sign("b", 6)], [sign(None, 6, 1)], [sign("a", 9), sign("b", 12, 1)], [sign(None, 40)]]
+    alarm = lambda source, hours, millis=0: (source, *(DAY + dt.timedelta(hours=h, milliseconds=millis) for h in (hours, hours + 6)))
+    want = [[], [], [alarm("a", 0)], [alarm("a", 0), alarm("b", 6)], [alarm("a", 0), alarm("a", 9), alarm("b", 6), alarm("b", 12, 1)]]
+    got = [sorted(r for r in rows if r[0]) for rows in streamed(spark, silent_sites, batches, RECORD_SCHEMA, str(tmp_path / "cut"))]
+    assert got == want
+    whole = [sum(batches, [])]
+    assert [sorted(r for r in rows if r[0]) for rows in streamed(spark, silent_sites, whole, RECORD_SCHEMA, str(tmp_path / "whole"))] == want[-1:]
+
+
+def test_nearest_partner_once_it_is_certain(spark, tmp_path):
+    at = lambda seconds: DAY + dt.timedelta(seconds=seconds)
+    row = lambda sensor, value, source, seconds: (sensor, value, source, at(seconds))
+    schema = "sensor_type string, value double, source string, event_time timestamp"
+    first = [row("temperature", 20.0, "a", 100), row("temperature", 20.0, "a", 100), row("humidity", 50.0, "a", 160), row("humidity", 51.0, "b", 100),
+             row("temperature", 21.0, "a", 300), row("humidity", 52.0, "a", 290), row("humidity", 53.0, "a", 310), row("humidity", 54.0, "a", 290),
+             row("temperature", 22.0, "a", 500), row("humidity", 55.0, "a", 560.001), row("temperature", 23.0, None, 100), row("humidity", 56.0, None, 100)]
+    late, last = [row("humidity", 57.0, "a", 441), row("pressure", 1000.0, None, 679.999)], [row("pressure", 1000.0, None, 680)]
+    pairs = [("a", at(100), 20.0, at(160), 50.0), ("a", at(300), 21.0, at(290), 54.0), ("a", at(500), 22.0, at(441), 57.0)]
+    build = lambda df: nearest_readings(df, "temperature", "humidity")
+    assert [sorted(r) for r in streamed(spark, build, [first, late, last], schema, str(tmp_path))] == [pairs[:2], pairs[:2], pairs]
+    assert sorted(map(tuple, build(spark.createDataFrame(first + late + last, schema)).collect())) == pairs
