@@ -47,8 +47,8 @@ GRAMS_AT_ONCE = 2_000_000
 GRAM, WORD, DOCUMENT = range(3)
 
 
-def tokens(text: str | None) -> list[bytes]:
-    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
+def tokens(text: bytes | None) -> list[bytes]:
+    return [*(text or b"").lower().split(), END]
 
 
 def grams(texts: list[list[bytes]], part: np.ndarray) -> np.ndarray:
@@ -58,18 +58,28 @@ def grams(texts: list[list[bytes]], part: np.ndarray) -> np.ndarray:
     flat = start + start.join(plain) + bytes(8)
     size = np.array([len(p) for p in plain])
     row = np.repeat(np.arange(len(plain)), size)
-    at = np.arange(len(row)) + row * ORDER
-    eight = np.ndarray(len(flat) - 8, ">u8", flat, strides=(1,)).astype(np.uint64)  # the eight bytes from each place on
-    gram = (eight[at] >> np.uint64(56 - 8 * ORDER)).astype(np.int64)
-    return np.sort((part.astype(np.int64)[row] << PART_AT | gram) << TEXT_BITS | row)
-
-
-def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, sorted, with the sums of their counts."""
+    at = row * ORDER
+    at += np.arange(len(row))
+    key = np.ndarray(len(flat) - 8, ">u8", flat, strides=(1,))[at].astype(np.uint64)  # the eight bytes from each place on
+    del at  # a long text has many places, so what follows works in place
+    key >>= np.uint64(56 - 8 * ORDER)
+    key = key.view(np.int64)
+    key |= (part.astype(np.int64) << PART_AT)[row]
+    key <<= TEXT_BITS
+    key |= row
+    key.sort()
+    return key
+
+
+def _add_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, sorted, with the sums of their counts; empties ``found``, to free its memory first."""
+    keys, counts = map(np.concatenate, zip(*found))
+    found.clear()
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    keys, counts = keys[order], counts[order]
+    del order
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts[order], first)
+    return keys[first], np.add.reduceat(counts, first)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
@@ -90,7 +100,7 @@ def _count_block(block: int, words: Counter, found: list) -> Iterator[pa.RecordB
                                ["block", "kind", "word", "gram", "n"])
 
     yield batch(WORD, pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(list(words.values()), pa.int64()))
-    gram, n = _add_up(*map(np.concatenate, zip(*found)))
+    gram, n = _add_up(found)
     yield batch(GRAM, pa.nulls(len(gram), pa.binary()), pa.array(gram), pa.array(n))
 
 
@@ -111,7 +121,7 @@ def _count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
         found.append((gram[first], np.add.reduceat(trains[key & TEXTS_AT_ONCE - 1].astype(np.int64), first)))
         if len(found) > 1 and sum(len(g) for g, _ in found) > max(GRAMS_AT_ONCE, 1.5 * len(found[0][0])):
-            found = [_add_up(*map(np.concatenate, zip(*found)))]
+            found = [_add_up(found)]
     if found:
         yield from _count_block(last, words, found)
 
@@ -225,8 +235,8 @@ def _sum_documents(prior: np.ndarray, train_tokens: int, distinct: int):
                 names, scores = map(np.concatenate, zip(*found))
                 found, order = [], np.argsort(names)
                 names, scores = names[order], scores[order]
-            texts = [tokens(t) for t in rows.column("text").to_pylist()]
-            part = rows.column("part").to_numpy()
+            texts = [tokens(t) for t in rows.column("word").to_pylist()]
+            part = rows.column("n").to_numpy()
             key = grams(texts, part)
             at, text = np.searchsorted(names, key >> TEXT_BITS), key & TEXTS_AT_ONCE - 1
             score = prior[part] + np.bincount(text, weights=scores[at], minlength=len(texts))
@@ -256,7 +266,7 @@ def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CH
             .orderBy(F.desc("count"), "lang").limit(OWN_LANGUAGES).collect()]
     part = F.coalesce(*(F.when(lang == name, i) for i, name in enumerate(main)), F.lit(len(main)))
     texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"), F.lit(DOCUMENT).alias("kind"), "doc_id",
-                        part.alias("part"), trains.alias("trains"), "text")
+                        part.alias("part"), trains.alias("trains"), F.col("text").cast("binary").alias("text"))
     size = texts.filter("trains").groupBy("part").count().collect()
     prior = np.full(len(main) + 1, 0.5)
     for r in size:
@@ -270,7 +280,7 @@ def score_documents(docs: DataFrame, trains: Column, block_chars: int = BLOCK_CH
     id_type = docs.schema["doc_id"].dataType.simpleString()
     together = (held_grams.select("block", "kind", "gram").join(scored, "gram")
                 .unionByName(held_words.select("block", "kind", "word").join(words, "word"), allowMissingColumns=True)
-                .unionByName(texts, allowMissingColumns=True))
+                .unionByName(texts.withColumnsRenamed({"text": "word", "part": "n"}), allowMissingColumns=True))  # fewer columns make millions of rows smaller
     return (together.repartition("block").sortWithinPartitions("block", "kind")
             .mapInArrow(_sum_documents(np.log10(prior / prior.sum()), train_tokens, distinct),
                         f"doc_id {id_type}, trains boolean, n_tokens long, n_known long, base_score double, score double")
