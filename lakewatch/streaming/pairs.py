@@ -14,6 +14,11 @@ def _site_of(sensor: str) -> Column:
     return F.when(F.col("event_time").isNotNull() & (F.col("sensor_type") == sensor), F.col("source"))
 
 
+def _slot(shift: int, seconds: int) -> Column:
+    """Number of the time slot, four times ``seconds`` long, that lies ``shift`` seconds from a reading."""
+    return F.floor((F.unix_seconds("event_time") + shift) / (4 * seconds))
+
+
 def nearest_readings(curated: DataFrame, sensor: str, other: str, seconds: int = 60, lateness: str = LATENESS) -> DataFrame:
     """Each reading of ``sensor`` with the reading of ``other`` nearest to it at the same source, at most ``seconds`` away.
 
@@ -25,11 +30,15 @@ def nearest_readings(curated: DataFrame, sensor: str, other: str, seconds: int =
     On a stream in append mode a row comes once, when no nearer reading can
     arrive any more: the watermark, ``lateness`` behind the newest reading of
     any sensor, is ``seconds`` past it.  Older readings leave the state then.
+
+    Readings meet by source and time slot, so a reading is compared with those
+    of its few minutes only, however many its source has sent.
     """
     timed = curated.filter("event_time IS NOT NULL").withWatermark("event_time", lateness)
-    own = timed.select(_site_of(sensor).alias("source"), F.col("event_time").alias(f"{sensor}_time"), F.col("value").alias(sensor))
-    others = timed.select(_site_of(other).alias("_site"), F.col("event_time").alias("_at"), F.col("value").alias("_value"))
-    near = F.expr(f"source = _site AND _at BETWEEN {sensor}_time - INTERVAL {seconds} SECONDS AND {sensor}_time + INTERVAL {seconds} SECONDS")
+    own = timed.select(_site_of(sensor).alias("source"), F.col("event_time").alias(f"{sensor}_time"), F.col("value").alias(sensor), _slot(0, seconds).alias("_slot"))
+    reached = F.when(_site_of(other).isNotNull(), F.sequence(_slot(-seconds, seconds), _slot(seconds, seconds)))
+    others = timed.select(_site_of(other).alias("_site"), F.col("event_time").alias("_at"), F.col("value").alias("_value"), F.explode(reached).alias("_reached"))
+    near = F.expr(f"source = _site AND _slot = _reached AND _at BETWEEN {sensor}_time - INTERVAL {seconds} SECONDS AND {sensor}_time + INTERVAL {seconds} SECONDS")
     away = F.abs(F.unix_micros("_at") - F.unix_micros(f"{sensor}_time"))
     key = ["source", f"{sensor}_time", sensor]
     return (own.join(others, near).groupBy(*key).agg(F.min(F.struct(away, F.unix_micros("_at").alias("at"), (-F.col("_value")).alias("less"))).alias("_best"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import tempfile
 import time
 
@@ -113,6 +114,21 @@ def test_one_alarm_per_silence_across_restarts(spark, tmp_path):
     assert [sorted(r for r in rows if r[0]) for rows in streamed(spark, silent_sites, whole, RECORD_SCHEMA, str(tmp_path / "whole"))] == want[-1:]
 
 
+def test_partners_are_sought_among_readings_of_about_the_same_time(spark):
+    # made-up readings around the borders of time slots, before and after 1970
+    times = {sensor: [s + k * 240 for k in (-2, 0, 1, 9) for s in steps] for sensor, steps in (("temperature", (-61, -1, 0, 59, 120)), ("humidity", (-60, 0.5, 61, 180)))}
+    rows = [(sensor, float(i), "a", dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=s)) for sensor, at in times.items() for i, s in enumerate(at)]
+    paired = nearest_readings(spark.createDataFrame(rows, "sensor_type string, value double, source string, event_time timestamp"), "temperature", "humidity")
+    want = {}
+    for i, t in enumerate(times["temperature"]):
+        near = [(abs(h - t), h, -float(j)) for j, h in enumerate(times["humidity"]) if abs(h - t) <= 60]
+        if near:
+            want[float(i)] = -min(near)[2]
+    got = paired.collect()
+    assert {r.temperature: r.humidity for r in got} == want and len(got) == len(want) > 8
+    assert re.search(r"Join \[source#\d+, _slot#\d+L?\]", paired._jdf.queryExecution().sparkPlan().toString())
+
+
 def test_nearest_partner_once_it_is_certain(spark, tmp_path):
     at = lambda seconds: DAY + dt.timedelta(seconds=seconds)
     row = lambda sensor, value, source, seconds: (sensor, value, source, at(seconds))
