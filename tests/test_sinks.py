@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lakewatch.operators.reports import sensor_profile
 from lakewatch.schemas import CURATED_SCHEMA
+from lakewatch.sources.lake import read_raw
 from lakewatch.sources.records import KafkaTopic
-from lakewatch.sources.sinks import export_csv, write_curated
+from lakewatch.sources.sinks import export_csv, write_curated, write_raw
 
 
 def files_below(folder):
@@ -37,6 +38,15 @@ def test_large_folder_without_event_time_gets_several_stream_writers(spark):
     assert spark.read.parquet(f"{root}/zone").count() == 60_000
 
 
+def test_raw_zone_files_are_compressed(spark, tmp_path):
+    readings = spark.range(50).selectExpr("'{}' AS raw_json", "TIMESTAMP '2026-01-01' AS ingestion_ts", "2026 AS year", "1 AS month", "1 AS day", "0 AS hour")
+    readings.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(readings.schema).parquet(f"{tmp_path}/in")
+    write_raw(stream, f"{tmp_path}/streamed", f"{tmp_path}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert files_below(f"{tmp_path}/streamed") and all(f.endswith(".json.gz") for f in files_below(f"{tmp_path}/streamed"))
+    assert read_raw(spark, f"{tmp_path}/streamed").count() == 50
+
+
 def test_export_replaces_the_folder_and_leaves_null_fields_empty(spark):
     out = tempfile.mkdtemp(prefix="csv-") + "/profile"
     one = [("temperature", 20.5, "C", dt.datetime(2026, 1, 1), False, "s", 2026, 1, 1)]
