@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from lakewatch.operators.corrupt import QUARANTINE_SCHEMA
 from lakewatch.plans import record_jobs, replay_jobs, stream_jobs, tables
 from lakewatch.sources.lake import LakePaths, read_consumption, read_curated, read_raw
@@ -26,6 +28,17 @@ def test_zones_after_restarts_equal_one_run(spark, tiny):
     assert windows.count() == windows.select("window_start", "sensor_type").distinct().count() > 0
 
 
+def test_slices_land_in_record_time_order_and_hold_every_record_once(spark, tiny, tmp_path):
+    records, landing, seen, last = tables.records(spark, tiny), f"{tmp_path}/landing", 0, None
+    for number in replay_jobs.land_slices(records, landing, 4):
+        new = spark.read.parquet(landing).filter(F.input_file_name().contains(f"/landing/{number}-"))
+        low, high, n = new.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first()
+        assert n and (last is None or low > last)
+        seen, last = seen + n, high
+        assert spark.read.parquet(landing).count() == seen
+    assert number == 3 and rows(spark.read.parquet(landing)) == rows(records)
+
+
 def test_late_readings_are_reported(spark, tiny):
     drops = replay_jobs.late_window_drops(spark, tiny).collect()
     assert drops
