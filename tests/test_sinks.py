@@ -9,10 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from lakewatch.operators.reports import sensor_profile
-from lakewatch.schemas import CURATED_SCHEMA
+from lakewatch.schemas import CURATED_SCHEMA, RAW_PARTITIONS
 from lakewatch.sources.lake import read_raw
 from lakewatch.sources.records import KafkaTopic
-from lakewatch.sources.sinks import export_csv, write_curated, write_raw
+from lakewatch.sources.sinks import export_csv, write_curated, write_partitioned, write_raw
 
 
 def files_below(folder):
@@ -43,8 +43,10 @@ def test_raw_zone_files_are_compressed(spark, tmp_path):
     readings.write.parquet(f"{tmp_path}/in")
     stream = spark.readStream.schema(readings.schema).parquet(f"{tmp_path}/in")
     write_raw(stream, f"{tmp_path}/streamed", f"{tmp_path}/checkpoint", {"availableNow": True}).awaitTermination()
-    assert files_below(f"{tmp_path}/streamed") and all(f.endswith(".json.gz") for f in files_below(f"{tmp_path}/streamed"))
-    assert read_raw(spark, f"{tmp_path}/streamed").count() == 50
+    write_partitioned(readings, f"{tmp_path}/written", RAW_PARTITIONS, fmt="json")
+    for zone in (f"{tmp_path}/streamed", f"{tmp_path}/written"):
+        assert files_below(zone) and all(f.endswith(".json.gz") for f in files_below(zone))
+        assert read_raw(spark, zone).count() == 50
 
 
 def test_export_replaces_the_folder_and_leaves_null_fields_empty(spark):
