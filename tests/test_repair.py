@@ -16,7 +16,7 @@ from lakewatch.schemas import RAW_PARTITIONS
 from lakewatch.sources.lake import LakePaths, read_consumption, read_curated, read_whole_zone
 from lakewatch.sources.records import stream_records
 from lakewatch.sources.sinks import write_curated_batch, write_partitioned
-from lakewatch.streaming.backfill import onboard_sensor
+from lakewatch.streaming.backfill import may_name, onboard_sensor
 
 
 def rows(df):
@@ -70,6 +70,13 @@ def test_a_new_sensor_kind_gets_its_earlier_readings_once(spark, tiny, tmp_path)
             assert not stored - new[zone] and added and all("co2" in row for row in added)
 
 
+def test_only_records_that_can_be_of_the_new_kind_are_replayed(spark):
+    # made-up payloads: the name as it is, written with an escape, absent, and no payload
+    payloads = [b'{"sensor": "co2"}', b'{"sensor": "co\\u0032"}', b'{"sensor": "humidity"}', None]
+    kept = may_name(spark.createDataFrame([(p,) for p in payloads], "value binary"), "co2")
+    assert [bytes(r.value) for r in kept.collect()] == payloads[:2]
+
+
 def test_withdrawn_readings_leave_every_zone(spark, tiny, tmp_path):
     lake = LakePaths(f"{tmp_path}/lake")
     stream_jobs.ingest_zones(spark, tiny, lake, ("raw", "curated", "consumption"))
